@@ -281,3 +281,115 @@ def refresh_star(
         if n > 0
     ]
     return spark.createDataFrame(rows, "table_name string, action string, rows bigint")
+
+
+# ----------------------------------------------------------------------
+# DuckDB statements of the same results, used by the tests.  The fact's
+# survivors use the dedup's deterministic tie-break.
+
+def upsert_sql(
+    source: str,
+    target: str,
+    keys,
+    tracked,
+    columns,
+    *,
+    null_safe: bool = False,
+    action: bool = False,
+) -> str:
+    """SQL of :func:`keelson.operators.merge.upsert` over two relations."""
+    eq = "IS NOT DISTINCT FROM" if null_safe else "="
+    match = " AND ".join(f"s.{k} {eq} t.{k}" for k in keys)
+    if null_safe:
+        changed = " OR ".join(f"s.{c} IS DISTINCT FROM t.{c}" for c in tracked)
+    else:
+        changed = " OR ".join(f"coalesce(s.{c} <> t.{c}, false)" for c in tracked)
+    take = f"(t.__t IS NULL OR (s.__s IS NOT NULL AND ({changed})))"
+    cols = ", ".join(f"CASE WHEN {take} THEN s.{c} ELSE t.{c} END AS {c}" for c in columns)
+    act = (
+        f", CASE WHEN t.__t IS NULL THEN 'insert' WHEN s.__s IS NULL THEN 'retain' "
+        f"WHEN {changed} THEN 'update' ELSE 'unchanged' END AS action"
+        if action
+        else ""
+    )
+    return (
+        f"SELECT {cols}{act} FROM (SELECT *, true AS __s FROM {source}) s "
+        f"FULL OUTER JOIN (SELECT *, true AS __t FROM {target}) t ON {match}"
+    )
+
+
+def _fact_sql(null_safe: bool = False, action: bool = False) -> str:
+    from keelson.plans.feeds import TRIP_SURVIVORS_SQL
+
+    return upsert_sql(
+        TRIP_SURVIVORS_SQL, "trip_fact", specs.TRIP_KEY, specs.TRIP_TRACKED, specs.FACT_COLUMNS,
+        null_safe=null_safe, action=action,
+    )
+
+
+FACT_MERGE_ACTIONS_SQL = _fact_sql(action=True)
+LOAD_FACT_TRIPS_SQL = _fact_sql()
+FACT_LOAD_NULL_SAFE_SQL = _fact_sql(null_safe=True)
+
+# Columns of each dimension, in stored order.
+DIM_COLUMNS = {
+    "trip_mode_dim": ["TripModeID", "TripMode"],
+    "payment_type_dim": ["PaymentTypeID", "PaymentDesc"],
+    "rate_code_dim": ["RateCodeID", "RateCodeDesc"],
+    "trip_type_dim": ["TripTypeID", "TripType"],
+    "zone_dim": ["LocationID", "Borough", "Zone", "ServiceZone"],
+}
+
+
+def _dim_target(spec: specs.TableSpec) -> str:
+    # The rate-code dimension does not exist before its first load.
+    if spec.name == "rate_code_dim":
+        return f"(SELECT * FROM {spec.sources[0]} WHERE false)"
+    return spec.name
+
+
+def dim_load_sql(spec: specs.TableSpec, action: bool = False) -> str:
+    return upsert_sql(
+        spec.sources[0], _dim_target(spec), spec.keys, spec.tracked, DIM_COLUMNS[spec.name], action=action
+    )
+
+
+LOAD_DIM_TRIP_MODE_SQL = dim_load_sql(specs.TRIP_MODE_DIM)
+LOAD_DIM_PAYMENT_TYPE_SQL = dim_load_sql(specs.PAYMENT_TYPE_DIM)
+LOAD_DIM_RATE_CODE_SQL = dim_load_sql(specs.RATE_CODE_DIM)
+LOAD_DIM_TRIP_TYPE_SQL = dim_load_sql(specs.TRIP_TYPE_DIM)
+LOAD_DIM_ZONE_SQL = dim_load_sql(specs.ZONE_DIM)
+
+
+def _dim_merge_actions_sql() -> str:
+    parts = []
+    for spec in specs.DIMENSIONS:
+        k = spec.keys[0]
+        ambiguous = (
+            f"SELECT 1 FROM {_dim_target(spec)} t JOIN (SELECT {k} FROM {spec.sources[0]} "
+            f"WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1) d ON t.{k} = d.{k}"
+        )
+        parts.append(
+            f"SELECT '{spec.name}' AS table_name, CAST({k} AS VARCHAR) AS key_value, action "
+            f"FROM ({dim_load_sql(spec, action=True)}) WHERE NOT EXISTS ({ambiguous})"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+DIM_MERGE_ACTIONS_SQL = _dim_merge_actions_sql()
+
+
+def _refresh_star_sql() -> str:
+    parts = [
+        f"SELECT '{spec.name}' AS table_name, action, count(*) AS rows "
+        f"FROM ({dim_load_sql(spec, action=True)}) GROUP BY action"
+        for spec in specs.DIMENSIONS
+    ]
+    parts.append(
+        f"SELECT 'trip_fact' AS table_name, action, count(*) AS rows "
+        f"FROM ({_fact_sql(action=True)}) GROUP BY action"
+    )
+    return "\nUNION ALL ".join(parts)
+
+
+REFRESH_STAR_SQL = _refresh_star_sql()
