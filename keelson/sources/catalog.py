@@ -32,12 +32,16 @@ def _literal(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
 
-def branch_schema(repo: str, branch: str, prefix: str = "data_quality") -> str:
-    """A valid, collision-free schema name for a repo and branch."""
+def branch_schema(repo: str, branch: str, prefix: str = "data_quality", namespace: str = "") -> str:
+    """A valid, collision-free schema name for a repo and branch.
+
+    ``namespace`` (the store's root) keeps two stores sharing one catalog
+    apart.
+    """
     def clean(s: str) -> str:
         return re.sub(r"[^a-z0-9_]", "_", s.lower())
 
-    digest = hashlib.sha1(f"{repo}\x00{branch}".encode()).hexdigest()[:8]
+    digest = hashlib.sha1(f"{namespace}\x00{repo}\x00{branch}".encode()).hexdigest()[:8]
     return f"{prefix}_{clean(repo)}_{clean(branch)}_{digest}"
 
 
@@ -89,7 +93,7 @@ def publish_branch_table(spark: SparkSession, layout: Layout, table: str) -> str
     """
     if layout.is_production:
         raise ValueError("only a branch is published")
-    schema = branch_schema(layout.repo, layout.branch)
+    schema = branch_schema(layout.repo, layout.branch, namespace=layout.root or "")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(schema)}")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(schema + '_live')}")
     register_table(spark, layout, table, f"{schema}_live.{table}")
