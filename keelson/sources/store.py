@@ -22,7 +22,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{6})(?:-(.+))?$")
+_VERSION = re.compile(r"^v(\d{6,})(?:-(.+))?$")
 _MARKER = "_SUCCESS"
 
 
