@@ -32,7 +32,7 @@ from keelson.operators.checks import RESULT_SCHEMA, Check, column_exists, column
 from keelson.plans.loads import run_refresh
 from keelson.session import new_work_dir
 from keelson.sources.catalog import publish_branch_table
-from keelson.sources.store import Layout, path_exists
+from keelson.sources.store import Layout, path_exists, read_version
 
 SUITES_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "suites")
 
@@ -99,7 +99,7 @@ def validate_table(
     try:
         if path is None or not path_exists(spark, path):
             raise FileNotFoundError(f"table {table} has no stored contents")
-        df = spark.read.parquet(path)
+        df = read_version(spark, path)
     except Exception as exc:
         return Verdict(table, "error", message=f"table cannot be read: {exc}".splitlines()[0])
     return validate_frame(df, checks, table)

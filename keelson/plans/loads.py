@@ -8,6 +8,7 @@ with an observation on the write itself, so they cost no extra pass.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -21,7 +22,7 @@ from keelson.operators.dedup import dedup_by_key
 from keelson.operators.merge import ACTIONS, upsert
 from keelson.operators.union import union_by_name
 from keelson.session import new_work_dir
-from keelson.sources.store import Layout
+from keelson.sources.store import Layout, read_manifest, read_parts, read_version
 
 
 @dataclass
@@ -48,7 +49,7 @@ def source_rows(spark: SparkSession, layout: Layout, spec: specs.TableSpec) -> D
 
 def current_target(spark: SparkSession, layout: Layout, table: str) -> DataFrame | None:
     path = layout.resolve(spark, table)
-    return None if path is None else spark.read.parquet(path)
+    return None if path is None else read_version(spark, path)
 
 
 def merge_preview(
@@ -96,12 +97,17 @@ def load_table(
     run_id: str | None = None,
     null_safe: bool = False,
     source: DataFrame | None = None,
+    key_rows: DataFrame | None = None,
 ) -> LoadResult:
     """Upsert ``spec``'s source into its table and commit the result.
 
     A failure (for example an ambiguous match) leaves the stored table as it
-    was and is reported in the result instead of raised.
+    was and is reported in the result instead of raised.  For a table with a
+    ``partition_column``, ``key_rows`` may give rows (before any dedup) whose
+    months cover the source, which is cheaper to scan than the source.
     """
+    if spec.partition_column:
+        return _load_by_month(spark, layout, spec, run_id, null_safe, source, key_rows)
     preview = merge_preview(spark, layout, spec, source=source, null_safe=null_safe)
     rows, obs = _count_actions(preview)
     try:
@@ -112,6 +118,91 @@ def load_table(
     return LoadResult(spec.name, "ok", path, counts)
 
 
+PART_COLUMN = "__part"
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
+
+def month_key(column: str):
+    """The partition key of a row: its ``yyyy-MM`` month (NULL stays NULL)."""
+    return F.date_format(F.col(column), "yyyy-MM")
+
+
+def _distinct_keys(df: DataFrame, column: str) -> set:
+    # One row per month comes back to the driver; the scan reads one column.
+    return {r[0] for r in df.select(month_key(column).alias("k")).distinct().collect()}
+
+
+def _load_by_month(
+    spark: SparkSession,
+    layout: Layout,
+    spec: specs.TableSpec,
+    run_id: str | None,
+    null_safe: bool,
+    source: DataFrame | None,
+    key_rows: DataFrame | None,
+) -> LoadResult:
+    """Upsert only the months the source touches; carry the others over.
+
+    Every key contains the partition column, so a source row can only match
+    target rows of its own month: upserting the touched months alone gives
+    the same table as upserting everything.  Touched months are read from
+    their own folders (no scan of the rest) and written as new folders; the
+    new version's manifest lists those plus the previous folders of all
+    other months.  A first load from an unpartitioned table rewrites it once.
+    """
+    col = spec.partition_column
+    if source is None:
+        if spec.dedup:
+            key_rows = union_by_name([layout.read_input(spark, s) for s in spec.sources])
+            source = dedup_by_key(key_rows, spec.keys)
+        else:
+            source = layout.read_input(spark, spec.sources[0])
+    touched = _distinct_keys(key_rows if key_rows is not None else source, col)
+    current = layout.resolve(spark, spec.name)
+    manifest = read_manifest(spark, current) if current is not None else None
+    carried: list[dict] = []
+    if current is None:
+        target = None
+    elif manifest is None:
+        target = spark.read.parquet(current)
+        touched |= _distinct_keys(target, col)
+    else:
+        carried = [p for p in manifest["parts"] if p["key"] not in touched]
+        target = read_parts(spark, manifest, touched)
+    merged = upsert(
+        target, source, spec.keys, spec.tracked,
+        null_safe_keys=null_safe, null_safe_changes=null_safe,
+        check_ambiguous=not spec.dedup, columns=list(spec.columns) or None,
+    )
+    keys = sorted(touched, key=lambda k: (k is None, k or ""))
+    part = F.col(PART_COLUMN)
+    obs = Observation(f"months_{uuid.uuid4().hex[:8]}")
+    observed = merged.withColumn(PART_COLUMN, month_key(col)).observe(
+        obs,
+        *[F.count_if(F.col("action") == a).alias(a) for a in ACTIONS],
+        *[F.count_if(part.eqNullSafe(F.lit(k))).alias(f"__rows_{i}") for i, k in enumerate(keys)],
+    )
+    data_dir = f"{layout.location(spec.name)}/data/{uuid.uuid4().hex}"
+    try:
+        observed.drop("action").write.partitionBy(PART_COLUMN).parquet(data_dir)
+    except Exception as exc:
+        return LoadResult(spec.name, "failed", error=_first_line(exc))
+    metrics = obs.get
+    parts = list(carried)
+    for i, k in enumerate(keys):
+        n = int(metrics[f"__rows_{i}"])
+        if n:
+            folder = f"{data_dir}/{PART_COLUMN}={_NULL_PART if k is None else k}"
+            parts.append({"key": k, "path": folder, "rows": n})
+    parts.sort(key=lambda p: (p["key"] is None, p["key"] or ""))
+    schema = merged.drop("action").schema
+    new_manifest = {"schema": json.loads(schema.json()), "partition_column": col, "parts": parts}
+    path = layout.write_manifest(spark, spec.name, new_manifest, run_id)
+    counts = {a: int(metrics[a]) for a in ACTIONS}
+    counts["retain"] += sum(p["rows"] for p in carried)
+    return LoadResult(spec.name, "ok", path, counts)
+
+
 def _first_line(exc: BaseException) -> str:
     text = str(exc).strip()
     return text.splitlines()[0] if text else type(exc).__name__
@@ -178,7 +269,7 @@ def load_spec(
     result = load_table(spark, layout, spec)
     if result.status != "ok":
         raise RuntimeError(f"load of {spec.name} failed: {result.error}")
-    return spark.read.parquet(result.path)
+    return read_version(spark, result.path)
 
 
 def load_dim_trip_mode(spark, tables_dir, repo=None, branch=None, root=None) -> DataFrame:

@@ -18,7 +18,7 @@ from keelson.operators.dedup import dedup_by_key
 from keelson.operators.union import union_by_name
 from keelson.plans.loads import LoadResult, load_table, run_refresh
 from keelson.session import new_work_dir
-from keelson.sources.store import Layout
+from keelson.sources.store import Layout, read_version
 
 
 def fact_load_rerun(spark: SparkSession, tables_dir: str, runs: int = 3, root: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def dim_load_rerun(spark: SparkSession, tables_dir: str, root: str | None = None
                 stored = sum(result.counts.values())
             else:
                 path = layout.resolve(spark, spec.name)
-                stored = 0 if path is None else spark.read.parquet(path).count()
+                stored = 0 if path is None else read_version(spark, path).count()
             rows.append((spec.name, run, result.status, stored))
     return spark.createDataFrame(rows, "table_name string, run int, status string, rows bigint")
 
@@ -83,13 +83,16 @@ def monthly_backfill(
         hi = dt.datetime(m.year + (m.month == 12), m.month % 12 + 1, 1)
         lo_ts, hi_ts = F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")
         part = unioned.filter((F.col("PickupDate") >= lo_ts) & (F.col("PickupDate") < hi_ts))
-        result = load_table(spark, layout, specs.TRIP_FACT, run_id=run_id, source=dedup_by_key(part, specs.TRIP_KEY))
+        result = load_table(
+            spark, layout, specs.TRIP_FACT, run_id=run_id,
+            source=dedup_by_key(part, specs.TRIP_KEY), key_rows=part,
+        )
         if result.status != "ok":
             raise RuntimeError(f"backfill of {m:%Y-%m} failed: {result.error}")
         path = result.path
     if path is None:
         return layout.read(spark, specs.TRIP_FACT.name)
-    return spark.read.parquet(path)
+    return read_version(spark, path)
 
 
 def resume_refresh_star(
@@ -104,7 +107,7 @@ def stored_rows(spark: SparkSession, layout: Layout) -> DataFrame:
     rows = []
     for spec in specs.STAR:
         path = layout.resolve(spark, spec.name)
-        rows.append((spec.name, 0 if path is None else spark.read.parquet(path).count()))
+        rows.append((spec.name, 0 if path is None else read_version(spark, path).count()))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 

@@ -1,11 +1,11 @@
 """Making stored tables queryable by name: live names, snapshots, publishing.
 
-* A *registered* name is an external Parquet table over the newest committed
-  version of a table; every later commit to that table location repoints it
-  (names are recorded in a small ``_registered`` file at the location).
-* A *snapshot* is a view over one committed, immutable version folder, so
-  later loads, which always write new folders, never change it.  Nothing is
-  copied.
+* A *registered* name is a view over the newest committed version of a
+  table; every later commit to that table location repoints it (names are
+  recorded in a small ``_registered`` file at the location).
+* A *snapshot* is a view over one committed, immutable version (its folder,
+  or the data folders its manifest lists), so later loads, which always write
+  new folders, never change it.  Nothing is copied.
 * *Publishing* puts a branch's snapshot in a schema named after its repo and
   branch.  The name is sanitised to a valid identifier and suffixed with a
   short hash of the exact pair, so distinct pairs never share a schema.
@@ -18,7 +18,7 @@ import re
 
 from pyspark.sql import SparkSession
 
-from keelson.sources.store import Layout, read_text, write_text
+from keelson.sources.store import Layout, read_text, version_sql, write_text
 
 _REGISTRY = "_registered"
 
@@ -28,10 +28,6 @@ def quote(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
-def _literal(path: str) -> str:
-    return path.replace("\\", "\\\\").replace("'", "\\'")
-
-
 def branch_schema(repo: str, branch: str, prefix: str = "data_quality", namespace: str = "") -> str:
     """A valid, collision-free schema name for a repo and branch.
 
@@ -54,9 +50,7 @@ def register_table(spark: SparkSession, layout: Layout, table: str, name: str) -
     path = layout.resolve(spark, table)
     if path is None:
         raise FileNotFoundError(f"table {table} has no stored contents")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quote(name)} USING parquet LOCATION '{_literal(path)}'"
-    )
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {quote(name)} AS {version_sql(spark, path)}")
     location = layout.location(table)
     registry = f"{location}/{_REGISTRY}"
     names = (read_text(spark, registry) or "").split()
@@ -69,8 +63,7 @@ def repoint_registered(spark: SparkSession, location: str, path: str) -> None:
     """Point every name registered on ``location`` at the folder ``path``."""
     for name in (read_text(spark, f"{location}/{_REGISTRY}") or "").split():
         if spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{_literal(path)}'")
-            spark.sql(f"REFRESH TABLE {quote(name)}")
+            spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS {version_sql(spark, path)}")
 
 
 def snapshot_table(spark: SparkSession, layout: Layout, table: str, name: str) -> str:
@@ -78,9 +71,7 @@ def snapshot_table(spark: SparkSession, layout: Layout, table: str, name: str) -
     path = layout.resolve(spark, table)
     if path is None:
         raise FileNotFoundError(f"table {table} has no stored contents")
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {quote(name)} AS SELECT * FROM parquet.`{path.replace('`', '``')}`"
-    )
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS {version_sql(spark, path)}")
     return name
 
 

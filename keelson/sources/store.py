@@ -8,6 +8,12 @@ load leaves only an uncommitted folder behind, so the stored table keeps its
 previous contents.  Folder names also carry the id of the run that wrote
 them, which lets a rerun of the same run skip loads it already committed.
 
+A version of a partitioned table (the trip fact, by pick-up month) is a
+small manifest instead: it lists one data folder per partition and carries
+untouched partitions over from the previous version by reference, so a load
+rewrites only the partitions it changes.  The manifest and then the marker
+are written after all data, so the commit stays atomic.
+
 A :class:`Layout` resolves a table in order: the branch's own copy once it
 has one, else production's, else the seed copy in the input zone.  Writes go
 only to the branch when one is given, else to production.  All file-system
@@ -16,14 +22,17 @@ calls go through Hadoop's ``FileSystem`` so object stores work as well.
 
 from __future__ import annotations
 
+import json
 import re
 import urllib.parse
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{6,})(?:-(.+))?$")
 _MARKER = "_SUCCESS"
+MANIFEST = "_manifest.json"
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -117,6 +126,63 @@ def write_version(
     return path
 
 
+def read_manifest(spark: SparkSession, path: str) -> dict | None:
+    """The manifest of a partitioned version folder, or None for a plain one."""
+    text = read_text(spark, f"{path}/{MANIFEST}")
+    return None if text is None else json.loads(text)
+
+
+def read_parts(spark: SparkSession, manifest: dict, keys=None) -> DataFrame:
+    """The rows of a partitioned version, optionally only some partitions
+    (partition pruning without a scan of the others)."""
+    schema = T.StructType.fromJson(manifest["schema"])
+    folders = [p["path"] for p in manifest["parts"] if keys is None or p["key"] in keys]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a committed version folder, plain or partitioned."""
+    manifest = read_manifest(spark, path)
+    if manifest is None:
+        return spark.read.parquet(path)
+    return read_parts(spark, manifest)
+
+
+def version_sql(spark: SparkSession, path: str) -> str:
+    """A SQL query over the rows of a version folder (for views)."""
+    def rel(p: str) -> str:
+        return "parquet.`" + p.replace("`", "``") + "`"
+
+    manifest = read_manifest(spark, path)
+    if manifest is None:
+        return f"SELECT * FROM {rel(path)}"
+    schema = T.StructType.fromJson(manifest["schema"])
+    cols = ", ".join("`" + f.name.replace("`", "``") + "`" for f in schema.fields)
+    if not manifest["parts"]:
+        nulls = ", ".join(
+            f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields
+        )
+        return f"SELECT {nulls} WHERE false"
+    return " UNION ALL ".join(f"SELECT {cols} FROM {rel(p['path'])}" for p in manifest["parts"])
+
+
+def write_manifest_version(
+    spark: SparkSession, location: str, manifest: dict, run_id: str | None = None, on_commit=None
+) -> str:
+    """Commit a partitioned version whose data folders are already written."""
+    existing = versions(spark, location)
+    number = (existing[-1].number + 1) if existing else 1
+    suffix = f"-{_safe(run_id)}" if run_id else ""
+    path = f"{location}/v{number:06d}{suffix}"
+    write_text(spark, f"{path}/{MANIFEST}", json.dumps(manifest))
+    write_text(spark, f"{path}/{_MARKER}", "")
+    if on_commit is not None:
+        on_commit(path)
+    return path
+
+
 def _safe(part: str) -> str:
     return urllib.parse.quote(str(part), safe="")
 
@@ -191,7 +257,7 @@ class Layout:
         path = self.resolve(spark, table)
         if path is None:
             raise FileNotFoundError(f"table {table} has no stored contents")
-        return spark.read.parquet(path)
+        return read_version(spark, path)
 
     def read_input(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.input_path(name))
@@ -205,6 +271,15 @@ class Layout:
             df, location, run_id, on_commit=lambda p: repoint_registered(df.sparkSession, location, p)
         )
 
+    def write_manifest(self, spark: SparkSession, table: str, manifest: dict, run_id: str | None = None) -> str:
+        """Commit a partitioned version of ``table`` for this layout."""
+        from keelson.sources.catalog import repoint_registered
+
+        location = self.location(table)
+        return write_manifest_version(
+            spark, location, manifest, run_id, on_commit=lambda p: repoint_registered(spark, location, p)
+        )
+
     def committed_by(self, spark: SparkSession, table: str, run_id: str) -> str | None:
         """The folder of ``table`` that run ``run_id`` committed, if any."""
         for v in versions(spark, self.location(table)):

@@ -68,6 +68,9 @@ class TableSpec:
     deduplicated on ``keys`` before the upsert (the fact).  A single source is
     upserted as it is (the dimensions), so repeated source keys surface as
     ambiguous matches instead of being silently dropped.
+
+    ``partition_column`` (a key column) splits stored versions by its month,
+    so a load rewrites only the months its source touches.
     """
 
     name: str
@@ -77,6 +80,7 @@ class TableSpec:
     tracked: tuple[str, ...]
     dedup: bool = False
     columns: tuple[str, ...] = field(default=())
+    partition_column: str | None = None
 
 
 TRIP_MODE_DIM = TableSpec(
@@ -110,6 +114,7 @@ TRIP_FACT = TableSpec(
     tuple(TRIP_TRACKED),
     dedup=True,
     columns=tuple(FACT_COLUMNS),
+    partition_column="PickupDate",
 )
 
 # Dimension loads are independent of each other; the fact loads after them.

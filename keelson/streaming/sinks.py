@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.functions.predicates import keys_equal
-from keelson.sources.store import current_version, versions, write_version
+from keelson.sources.store import current_version, read_version, versions, write_version
 
 
 def _batch_id(query_name: str, batch_id: int) -> str:
@@ -27,7 +27,7 @@ def committed(spark, location: str, run_id: str) -> bool:
 
 def read_current(spark, location: str, empty: DataFrame | None = None) -> DataFrame | None:
     v = current_version(spark, location)
-    return spark.read.parquet(v.path) if v is not None else empty
+    return read_version(spark, v.path) if v is not None else empty
 
 
 class KeyedStateSink:

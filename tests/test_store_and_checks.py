@@ -155,3 +155,28 @@ def test_names_follow_commits_and_snapshots_do_not(spark, work_dir):
     assert spark.table(f"`{schema}`.t_snap").count() == 1
     assert spark.table(".".join(f"`{p}`" for p in published.split("."))).count() == 1
     assert register_table(spark, layout, "t", live) == live  # a second registration is a no-op
+
+
+def test_fact_load_rewrites_only_touched_months(spark, sf_dir, work_dir):
+    from keelson.operators.dedup import dedup_by_key
+    from keelson.plans.feeds import read_feeds
+    from keelson.sources.store import read_manifest
+
+    layout = Layout(sf_dir, os.path.join(work_dir, "store"))
+    first = loads.load_table(spark, layout, specs.TRIP_FACT)
+    before = read_manifest(spark, first.path)
+    assert len(before["parts"]) >= 6
+    march = read_feeds(spark, sf_dir).filter(F.date_format("PickupDate", "yyyy-MM") == "2025-03")
+    second = loads.load_table(
+        spark, layout, specs.TRIP_FACT, source=dedup_by_key(march, specs.TRIP_KEY), key_rows=march
+    )
+    after = read_manifest(spark, second.path)
+    changed = {p["key"] for p in after["parts"] if p not in before["parts"]}
+    assert changed == {"2025-03"}  # every other month is carried over by reference
+    assert sum(second.counts.values()) == layout.read(spark, "trip_fact").count()
+    # The same as upserting into the whole table.
+    whole = loads.merge_preview(
+        spark, Layout(sf_dir), specs.TRIP_FACT,
+        source=dedup_by_key(march, specs.TRIP_KEY), target=loads.read_version(spark, first.path),
+    ).drop("action")
+    assert sorted(map(str, whole.collect())) == sorted(map(str, layout.read(spark, "trip_fact").collect()))
