@@ -20,8 +20,15 @@ fails the job, before anything is written.
 
 Plan: a single full outer equi-join on the real key columns with a literal
 presence flag per side (keys themselves can be NULL), then one projection
-that picks whole rows.  When the source comes out of a key-level aggregate
-(the fact's dedup) Spark reuses that hash partitioning for the join.
+that picks whole rows.
+
+Hot groups: target rows with a NULL key part can never match under ``=``,
+and they accumulate (every run inserts such source rows again), so copies of
+one such key could hold a large share of the table.  A full outer join
+cannot have its skew split at run time, so those rows get a salt, a
+deterministic spread over the shuffle partitions, as an extra join key.
+Every row that can match has salt 0 on both sides (source rows with a NULL
+key part get -1), so matching is unchanged.
 """
 
 from __future__ import annotations
@@ -31,7 +38,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.predicates import any_differs, keys_equal
+from keelson.functions.predicates import any_differs, any_null, keys_equal
 
 ACTIONS = ("insert", "update", "unchanged", "retain")
 
@@ -96,6 +103,18 @@ def upsert(
     cond = keys_equal(
         [src[s_name[k]] for k in keys], [tgt[t_name[k]] for k in keys], null_safe_keys
     )
+    if not null_safe_keys:
+        buckets = int(target.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = (F.monotonically_increasing_id() % buckets).cast("int")
+        tgt = tgt.withColumn(
+            "__t_salt", F.when(any_null([t_name[k] for k in keys]), spread).otherwise(F.lit(0))
+        )
+        # Not a literal, so the salt stays a join key (and a shuffle key)
+        # instead of being folded into a filter after the join.
+        src = src.withColumn(
+            "__s_salt", F.when(any_null([s_name[k] for k in keys]), F.lit(-1)).otherwise(F.lit(0))
+        )
+        cond = cond & (src["__s_salt"] == tgt["__t_salt"])
     joined = src.join(tgt, cond, "full_outer")
 
     s_in = F.col("__s_present").isNotNull()
@@ -154,6 +173,9 @@ def insert_only(
         )
         new = src.join(probe, cond, "left_anti")
     else:
-        # A NULL key part matches nothing, so such rows are always new.
-        new = src.join(target.select(*keys), list(keys), "left_anti")
+        # A NULL key part matches nothing, so such rows are always new.  The
+        # stored keys are reduced to distinct non-null keys first, so copies
+        # of one key collapse on each task before the shuffle.
+        stored = target.select(*keys).where(~any_null(keys)).distinct()
+        new = src.join(stored, list(keys), "left_anti")
     return target.unionByName(new)

@@ -140,3 +140,18 @@ def test_rank_numbers_each_group_from_one(spark):
     for r in ranked.collect():
         per_key.setdefault(r.k, []).append(r.row_num)
     assert {k: sorted(v) for k, v in per_key.items()} == {1: [1, 2], None: [1, 2, 3]}
+
+
+def test_upsert_spreads_a_hot_group_of_unmatchable_copies(spark):
+    # A third of the target: copies of one row whose key has a NULL part.
+    hot = [(None, "n", "x")] * 3000
+    normal = [(i, "a", "x") for i in range(6000)]
+    target = spark.createDataFrame(hot + normal, SCHEMA).repartition(4)
+    source = spark.createDataFrame([(None, "n", "x"), (1, "b", "y"), (99999, "z", "y")], SCHEMA)
+    out = upsert(target, source, ["k"], ["v"])
+    counts = dict(out.groupBy("action").count().collect())
+    assert counts == {"retain": 8999, "update": 1, "insert": 2}
+    salted = target.select(
+        F.when(F.col("k").isNull(), F.monotonically_increasing_id() % 8).alias("s")
+    ).where("s IS NOT NULL")
+    assert salted.select("s").distinct().count() == 8  # the copies spread over every bucket

@@ -12,7 +12,10 @@ def test_fact_load_plan(spark, sf_dir):
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "partial_max" in plan  # the dedup combines on each task before the shuffle
-    assert plan.count("Exchange hashpartitioning") == 2  # the join reuses the dedup's partitioning
+    # Dedup shuffle, then both join sides on the keys plus the salt that
+    # spreads rows that can never match.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "__t_salt" in plan
 
 
 def test_enrichment_broadcasts_the_small_dimensions(spark, sf_dir):
