@@ -76,3 +76,24 @@ def rank_by_key(
     rest = [F.col(c).desc_nulls_last() for c in _tie_break(df, keys, ())]
     w = Window.partitionBy(*keys).orderBy(*order_by, *rest)
     return df.withColumn(name, F.row_number().over(w))
+
+
+def filter_and_drop(df: DataFrame, column: str, predicate: str | Column) -> DataFrame:
+    """Rows where ``predicate`` (SQL text or a column) holds, without the
+    helper ``column`` the predicate was written on."""
+    cond = F.expr(predicate) if isinstance(predicate, str) else predicate
+    return df.where(cond).drop(column)
+
+
+def first_by_rank(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per key by numbering rows in ``order_by`` order (ties broken
+    as in :func:`rank_by_key`) and keeping number 1.
+
+    Equivalent to :func:`dedup_by_key` when ``order_by`` is empty; use it
+    when the caller's order must decide.  Spark limits each key to its first
+    row on every task before the shuffle (a window group limit).
+    """
+    ranked = rank_by_key(df, keys, order_by, name="__row_num")
+    return filter_and_drop(ranked, "__row_num", F.col("__row_num") == 1)

@@ -385,3 +385,83 @@ def refresh_and_audit_branch(
     if layout.is_production:
         return spark.createDataFrame([], LOG_SCHEMA)
     return audit(spark, layout, "all", job_id=job_id, run_ts=run_ts)
+
+
+# DuckDB statements of the schema checks and suite results.  DuckDB type
+# names are mapped to Spark's.
+_TYPE_NAME_SQL = """CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+  WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean'
+  WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+  WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(data_type) END"""
+
+
+def _column_type_sql(table: str, column: str) -> str:
+    return (
+        f"(SELECT {_TYPE_NAME_SQL} FROM information_schema.columns "
+        f"WHERE table_name = '{table}' AND column_name = '{column}')"
+    )
+
+
+def _column_exists_sql(table: str, column: str) -> str:
+    return (
+        f"EXISTS (SELECT 1 FROM information_schema.columns "
+        f"WHERE table_name = '{table}' AND column_name = '{column}')"
+    )
+
+
+CHECK_COLUMN_EXISTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {i} AS check_index, '{c}' AS column_name, "
+    f"{_column_exists_sql(t, c)} AS success"
+    for i, (t, c) in enumerate(
+        [("trip_mode_dim", "TripModeID"), ("payment_type_dim", "PaymentTypeID"), ("trip_type_dim", "TripTypeID"),
+         ("zone_dim", "LocationID"), ("trip_fact", "VendorID"), ("zone_dim", "locationid")],
+        start=1,
+    )
+)
+
+CHECK_COLUMN_TYPE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {i} AS check_index, '{c}' AS column_name, '{e}' AS expected_type, "
+    f"{_column_type_sql(t, c)} AS actual_type, coalesce({_column_type_sql(t, c)} = '{e}', false) AS success"
+    for i, (t, c, e) in enumerate(
+        [("trip_mode_dim", "TripModeID", "string"), ("payment_type_dim", "PaymentTypeID", "int"),
+         ("trip_type_dim", "TripTypeID", "int"), ("zone_dim", "LocationID", "int"), ("trip_fact", "VendorID", "bigint")],
+        start=1,
+    )
+)
+
+
+def _suite_sql() -> str:
+    parts = []
+    for table in _CHECK_TABLES:
+        for i, check in enumerate(load_suite(suite_path(table)), start=1):
+            kind, col = check.expectation_type, check.column
+            head = f"SELECT '{table}' AS table_name, {i} AS check_index, '{kind}' AS expectation_type, "
+            if kind == "column_exists":
+                parts.append(
+                    head + f"'{col}' AS column_name, {_column_exists_sql(table, col)} AS success, "
+                    "CAST(NULL AS VARCHAR) AS observed_value, CAST(NULL AS BIGINT) AS element_count, "
+                    "CAST(NULL AS BIGINT) AS missing_count, CAST(NULL AS BIGINT) AS unexpected_count, "
+                    "CAST(NULL AS VARCHAR) AS error"
+                )
+            elif kind == "column_type":
+                parts.append(
+                    head + f"'{col}', coalesce({_column_type_sql(table, col)} = '{check.type_}', false), "
+                    f"{_column_type_sql(table, col)}, NULL, NULL, NULL, NULL"
+                )
+            elif kind == "column_unique":
+                unexpected = "coalesce(sum(n) FILTER (WHERE v IS NOT NULL AND n > 1), 0)"
+                parts.append(
+                    head + f"'{col}', {unexpected} = 0, NULL, sum(n), "
+                    f"coalesce(sum(n) FILTER (WHERE v IS NULL), 0), {unexpected}, NULL "
+                    f"FROM (SELECT {col} AS v, count(*) AS n FROM {table} GROUP BY {col})"
+                )
+            else:
+                lo = "true" if check.min_value is None else f"count(*) >= {check.min_value}"
+                hi = "true" if check.max_value is None else f"count(*) <= {check.max_value}"
+                parts.append(
+                    head + f"NULL, {lo} AND {hi}, CAST(count(*) AS VARCHAR), NULL, NULL, NULL, NULL FROM {table}"
+                )
+    return "\nUNION ALL ".join(parts)
+
+
+VALIDATE_SUITE_SQL = _suite_sql()

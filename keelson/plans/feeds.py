@@ -65,6 +65,18 @@ def trip_feed_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+TRIP_FEED_SCHEMAS_SQL = """
+SELECT c.table_name AS feed, c.column_name, CAST(c.ordinal_position AS INT) AS position,
+       CASE c.data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string'
+            WHEN 'DOUBLE' THEN 'double' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+            WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(c.data_type) END AS data_type,
+       EXISTS (SELECT 1 FROM information_schema.columns o
+               WHERE o.table_name IN ('yellow_trips', 'green_trips') AND o.table_name <> c.table_name
+                 AND o.column_name = c.column_name) AS in_other
+FROM information_schema.columns c WHERE c.table_name IN ('yellow_trips', 'green_trips')
+"""
+
+
 def project_fact_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unioned feed rows shaped to the fact's columns and order."""
     return read_feeds(spark, tables_dir).select(*specs.FACT_COLUMNS)

@@ -155,3 +155,11 @@ def test_upsert_spreads_a_hot_group_of_unmatchable_copies(spark):
         F.when(F.col("k").isNull(), F.monotonically_increasing_id() % 8).alias("s")
     ).where("s IS NOT NULL")
     assert salted.select("s").distinct().count() == 8  # the copies spread over every bucket
+
+
+def test_first_by_rank_follows_the_callers_order(spark):
+    from keelson.operators.dedup import first_by_rank
+
+    df = spark.createDataFrame([(1, 5, "a"), (1, 7, "b"), (None, 2, "c"), (None, 9, "d")], "k int, n int, s string")
+    assert rows(first_by_rank(df, ["k"], [F.col("n").asc()])) == bag((1, 5, "a"), (None, 2, "c"))
+    assert rows(first_by_rank(df, ["k"])) == rows(dedup_by_key(df, ["k"]))
