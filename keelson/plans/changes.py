@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keelson import specs
 from keelson.functions.joins import broadcast_bounded
-from keelson.functions.predicates import any_differs, keys_equal
+from keelson.functions.predicates import any_differs, any_null, keys_equal
 from keelson.functions.text import fold
 from keelson.operators.dedup import dedup_by_key
 from keelson.operators.merge import insert_only, update_only
@@ -211,3 +211,72 @@ UNION ALL
 SELECT {', '.join('s.' + c for c in specs.FACT_COLUMNS)} FROM s
 WHERE NOT EXISTS (SELECT 1 FROM trip_fact t WHERE {_MATCH_SQL})
 """
+
+
+def dim_update_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Before and after values of every tracked column that a dimension load
+    would change: one row per updated row and changed column.
+
+    A row is updated when some tracked column differs with both sides
+    non-null (the loads' rule); each such column is listed, with the stored
+    and the incoming value.
+    """
+    parts = []
+    for spec in specs.DIMENSIONS:
+        key = spec.keys[0]
+        src = _read(spark, tables_dir, spec.sources[0])
+        try:
+            tgt = _read(spark, tables_dir, spec.name)
+        except Exception:
+            continue  # a dimension that does not exist yet has nothing to update
+        s = src.select(F.col(key).alias("__k"), *[F.col(c).alias(f"__s_{c}") for c in spec.tracked])
+        t = tgt.select(F.col(key).alias("__tk"), *[F.col(c).alias(f"__t_{c}") for c in spec.tracked])
+        pairs = s.join(t, s["__k"] == t["__tk"], "inner")
+        updated = any_differs([F.col(f"__s_{c}") for c in spec.tracked], [F.col(f"__t_{c}") for c in spec.tracked])
+        for c in spec.tracked:
+            sv, tv = F.col(f"__s_{c}"), F.col(f"__t_{c}")
+            parts.append(
+                pairs.filter(updated & ~sv.eqNullSafe(tv)).select(
+                    F.lit(spec.name).alias("table_name"),
+                    F.col("__k").cast("string").alias("key_value"),
+                    F.lit(c).alias("column_name"),
+                    tv.alias("stored_value"),
+                    sv.alias("incoming_value"),
+                )
+            )
+    return union_by_name(parts)
+
+
+def _dim_update_diff_sql() -> str:
+    parts = []
+    for spec in specs.DIMENSIONS:
+        if spec.name == "rate_code_dim":
+            continue
+        key = spec.keys[0]
+        updated = " OR ".join(f"s.{c} <> t.{c}" for c in spec.tracked)
+        for c in spec.tracked:
+            parts.append(
+                f"SELECT '{spec.name}' AS table_name, CAST(s.{key} AS VARCHAR) AS key_value, "
+                f"'{c}' AS column_name, t.{c} AS stored_value, s.{c} AS incoming_value "
+                f"FROM {spec.sources[0]} s JOIN {spec.name} t ON s.{key} = t.{key} "
+                f"WHERE coalesce({updated}, false) AND s.{c} IS DISTINCT FROM t.{c}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+DIM_UPDATE_DIFF_SQL = _dim_update_diff_sql()
+
+
+def fact_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip keys stored more than once in the fact (NULL parts grouping
+    together), with the row count and whether a NULL part makes the key
+    unmatchable, which is how such copies pile up over reruns."""
+    fact = _read(spark, tables_dir, "trip_fact")
+    per_key = fact.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"))
+    return per_key.filter(F.col("rows") > 1).select(*KEY, "rows", any_null(KEY).alias("has_null_key"))
+
+
+FACT_DUPLICATE_KEYS_SQL = f"""
+SELECT {_KEYS_SQL}, count(*) AS rows, ({' OR '.join(f'{k} IS NULL' for k in KEY)}) AS has_null_key
+FROM trip_fact GROUP BY ALL HAVING count(*) > 1
+"""
