@@ -46,3 +46,12 @@ def trip_end(pickup: Column, dropoff: Column) -> Column:
 def landing_lag_seconds(ingested: Column, pickup: Column, dropoff: Column) -> Column:
     """Seconds from the end of the trip to when its row landed."""
     return F.unix_seconds(ingested) - ntz_epoch_seconds(trip_end(pickup, dropoff))
+
+
+def month_label(c: Column, instant: bool) -> Column:
+    """``yyyy-MM`` of a time: the wall-clock month of a ``timestamp_ntz``, or
+    the UTC month of an instant, so a partition key never depends on the
+    session time zone."""
+    if instant:
+        return F.date_format(F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int")), "yyyy-MM")
+    return F.date_format(c, "yyyy-MM")

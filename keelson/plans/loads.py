@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keelson import specs
+from keelson.functions.timefns import month_label
 from keelson.operators.dedup import dedup_by_key
 from keelson.operators.merge import ACTIONS, upsert
 from keelson.operators.union import union_by_name
 from keelson.session import new_work_dir
-from keelson.sources.store import Layout, read_manifest, read_parts, read_version
+from keelson.sources.store import Layout, read_manifest, read_parts, read_version, write_partitions
 
 
 @dataclass
@@ -118,13 +119,10 @@ def load_table(
     return LoadResult(spec.name, "ok", path, counts)
 
 
-PART_COLUMN = "__part"
-_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
-
-
 def month_key(column: str):
-    """The partition key of a row: its ``yyyy-MM`` month (NULL stays NULL)."""
-    return F.date_format(F.col(column), "yyyy-MM")
+    """The partition key of a row: the wall-clock ``yyyy-MM`` month of a
+    ``timestamp_ntz`` key column (NULL stays NULL)."""
+    return month_label(F.col(column), instant=False)
 
 
 def _distinct_keys(df: DataFrame, column: str) -> set:
@@ -175,28 +173,18 @@ def _load_by_month(
         check_ambiguous=not spec.dedup, columns=list(spec.columns) or None,
     )
     keys = sorted(touched, key=lambda k: (k is None, k or ""))
-    part = F.col(PART_COLUMN)
-    obs = Observation(f"months_{uuid.uuid4().hex[:8]}")
-    observed = merged.withColumn(PART_COLUMN, month_key(col)).observe(
-        obs,
-        *[F.count_if(F.col("action") == a).alias(a) for a in ACTIONS],
-        *[F.count_if(part.eqNullSafe(F.lit(k))).alias(f"__rows_{i}") for i, k in enumerate(keys)],
-    )
-    data_dir = f"{layout.location(spec.name)}/data/{uuid.uuid4().hex}"
     try:
-        observed.drop("action").write.partitionBy(PART_COLUMN).parquet(data_dir)
+        new_manifest, metrics = write_partitions(
+            merged.withColumnRenamed("action", "__drop_action"),
+            layout.location(spec.name),
+            month_key(col),
+            keys,
+            carried,
+            [F.count_if(F.col("__drop_action") == a).alias(a) for a in ACTIONS],
+        )
     except Exception as exc:
         return LoadResult(spec.name, "failed", error=_first_line(exc))
-    metrics = obs.get
-    parts = list(carried)
-    for i, k in enumerate(keys):
-        n = int(metrics[f"__rows_{i}"])
-        if n:
-            folder = f"{data_dir}/{PART_COLUMN}={_NULL_PART if k is None else k}"
-            parts.append({"key": k, "path": folder, "rows": n})
-    parts.sort(key=lambda p: (p["key"] is None, p["key"] or ""))
-    schema = merged.drop("action").schema
-    new_manifest = {"schema": json.loads(schema.json()), "partition_column": col, "parts": parts}
+    new_manifest["partition_column"] = col
     path = layout.write_manifest(spark, spec.name, new_manifest, run_id)
     counts = {a: int(metrics[a]) for a in ACTIONS}
     counts["retain"] += sum(p["rows"] for p in carried)

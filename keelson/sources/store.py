@@ -183,6 +183,56 @@ def write_manifest_version(
     return path
 
 
+PART_COLUMN = "__part"
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
+
+def write_partitions(
+    df: DataFrame,
+    location: str,
+    part_key,
+    keys: list,
+    carried: list[dict],
+    count_columns=(),
+) -> tuple[dict, dict]:
+    """Write ``df`` (the new contents of partitions ``keys``) under a fresh
+    data folder of ``location`` and build the manifest listing those plus the
+    ``carried`` parts of the previous version.  Nothing is committed yet.
+
+    ``part_key`` is the column expression giving each row's partition key;
+    ``count_columns`` are extra named aggregate expressions observed during
+    the same write.  Returns (manifest, observed metrics).
+    """
+    import uuid
+
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    part = F.col(PART_COLUMN)
+    obs = Observation(f"parts_{uuid.uuid4().hex[:8]}")
+    keyed = df.withColumn(PART_COLUMN, part_key)
+    observed = keyed.observe(
+        obs,
+        F.count(F.lit(1)).alias("__all"),
+        *count_columns,
+        *[F.count_if(part.eqNullSafe(F.lit(k))).alias(f"__rows_{i}") for i, k in enumerate(keys)],
+    )
+    data_dir = f"{location}/data/{uuid.uuid4().hex}"
+    drop = [c for c in observed.columns if c.startswith("__drop_")]
+    observed.drop(*drop).write.partitionBy(PART_COLUMN).parquet(data_dir)
+    metrics = obs.get
+    parts = list(carried)
+    for i, k in enumerate(keys):
+        n = int(metrics[f"__rows_{i}"])
+        if n:
+            folder = f"{data_dir}/{PART_COLUMN}={_NULL_PART if k is None else k}"
+            parts.append({"key": k, "path": folder, "rows": n})
+    parts.sort(key=lambda p: (p["key"] is None, p["key"] or ""))
+    schema = df.drop(*drop).schema
+    manifest = {"schema": json.loads(schema.json()), "parts": parts}
+    return manifest, metrics
+
+
 def _safe(part: str) -> str:
     return urllib.parse.quote(str(part), safe="")
 

@@ -12,9 +12,21 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keelson.functions.predicates import keys_equal
-from keelson.sources.store import current_version, read_version, versions, write_version
+from keelson.functions.timefns import month_label
+from keelson.sources.store import (
+    current_version,
+    read_manifest,
+    read_parts,
+    read_version,
+    versions,
+    write_manifest_version,
+    write_partitions,
+    write_version,
+)
 
 
 def _batch_id(query_name: str, batch_id: int) -> str:
@@ -32,26 +44,55 @@ def read_current(spark, location: str, empty: DataFrame | None = None) -> DataFr
 
 class KeyedStateSink:
     """Keeps a table of the latest row per key from an ``update``-mode
-    aggregation: each batch's rows replace the stored rows of their keys."""
+    aggregation: each batch's rows replace the stored rows of their keys.
 
-    def __init__(self, location: str, keys: Sequence[str], query_name: str = "state"):
+    With ``month_of`` (a timestamp key column) the table is stored by month
+    and a batch rewrites only the months its rows fall in; other months are
+    carried over by reference in the new version's manifest.
+    """
+
+    def __init__(self, location: str, keys: Sequence[str], query_name: str = "state", month_of: str | None = None):
         self.location = location
         self.keys = list(keys)
         self.query_name = query_name
+        self.month_of = month_of
+
+    def _replace(self, current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if current is None:
+            return batch
+        probe = batch.select(*[batch[k].alias(f"__k_{k}") for k in self.keys])
+        cond = keys_equal([current[k] for k in self.keys], [probe[f"__k_{k}"] for k in self.keys], True)
+        return current.join(probe, cond, "left_anti").unionByName(batch)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         run_id = _batch_id(self.query_name, batch_id)
         if committed(spark, self.location, run_id):
             return
-        current = read_current(spark, self.location)
-        if current is None:
-            merged = batch
-        else:
-            probe = batch.select(*[batch[k].alias(f"__k_{k}") for k in self.keys])
-            cond = keys_equal([current[k] for k in self.keys], [probe[f"__k_{k}"] for k in self.keys], True)
-            merged = current.join(probe, cond, "left_anti").unionByName(batch)
-        write_version(merged, self.location, run_id)
+        if self.month_of is None:
+            write_version(self._replace(read_current(spark, self.location), batch), self.location, run_id)
+            return
+        instant = isinstance(batch.schema[self.month_of].dataType, T.TimestampType)
+        month = month_label(F.col(self.month_of), instant)
+        batch = batch.persist()
+        try:
+            touched = {r[0] for r in batch.select(month.alias("k")).distinct().collect()}
+            v = current_version(spark, self.location)
+            manifest = read_manifest(spark, v.path) if v is not None else None
+            carried: list[dict] = []
+            if v is None:
+                current = None
+            elif manifest is None:
+                current = read_version(spark, v.path)
+                touched |= {r[0] for r in current.select(month.alias("k")).distinct().collect()}
+            else:
+                carried = [p for p in manifest["parts"] if p["key"] not in touched]
+                current = read_parts(spark, manifest, touched)
+            keys = sorted(touched, key=lambda k: (k is None, k or ""))
+            new_manifest, _ = write_partitions(self._replace(current, batch), self.location, month, keys, carried)
+            write_manifest_version(spark, self.location, new_manifest, run_id)
+        finally:
+            batch.unpersist()
 
 
 class TableTransformSink:
