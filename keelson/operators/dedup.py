@@ -97,3 +97,39 @@ def first_by_rank(
     """
     ranked = rank_by_key(df, keys, order_by, name="__row_num")
     return filter_and_drop(ranked, "__row_num", F.col("__row_num") == 1)
+
+
+def number_within_key(df: DataFrame, keys: Sequence[str], name: str = "row_num") -> DataFrame:
+    """Every row numbered 1..n within its key (NULL parts group together),
+    without gathering a key's rows in one task.
+
+    Exact copies first collapse to (row, copies) in a partially aggregated
+    group-by.  Each key's distinct rows are then spread over buckets by a
+    hash of their content; within (key, bucket) rows take consecutive number
+    ranges in content order, buckets are offset by the sizes of the key's
+    earlier buckets (a window over at most one row per bucket), and each
+    row's range is expanded back into its copies.  Everything is derived
+    from row content, so a recomputed task always agrees with the others,
+    and a key holding a large share of the rows stays spread over tasks.
+    """
+    cols = df.columns
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [c for c in _tie_break(df, [], ())]
+    collapsed = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("__c"))
+    hashed = F.xxhash64(*[F.col(f"`{c}`") for c in cols])
+    tagged = (
+        collapsed.withColumn("__key", F.struct(*keys))
+        .withColumn("__h", hashed)
+        .withColumn("__p", F.pmod(hashed, F.lit(buckets)))
+    )
+    within = Window.partitionBy("__key", "__p").orderBy("__h", *order)
+    local = tagged.withColumn(
+        "__s", F.coalesce(F.sum("__c").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    sizes = tagged.groupBy("__key", "__p").agg(F.sum("__c").alias("__size"))
+    before = Window.partitionBy("__key").orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__key", "__p", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__o"))
+    numbered = local.join(offsets, ["__key", "__p"])
+    first = (F.col("__o") + F.col("__s") + 1).cast("int")
+    last = (F.col("__o") + F.col("__s") + F.col("__c")).cast("int")
+    return numbered.select(*[F.col(f"`{c}`") for c in cols], F.explode(F.sequence(first, last)).alias(name))

@@ -9,7 +9,7 @@ from keelson import specs
 from keelson.functions.joins import broadcast_bounded
 from keelson.functions.predicates import any_null
 from keelson.functions.timefns import landing_lag_seconds, month_start
-from keelson.operators.dedup import dedup_by_key, rank_by_key
+from keelson.operators.dedup import dedup_by_key, number_within_key
 from keelson.operators.union import union_by_name
 from keelson.sources.tables import read_feed, read_table, type_name
 
@@ -93,16 +93,15 @@ _TIE_BREAK_SQL = ", ".join(
 
 
 def rank_trips_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every feed row numbered within its trip key, newest pick-up first."""
-    ranked = rank_by_key(read_feeds(spark, tables_dir), KEY, [F.col("PickupDate").desc()])
-    return ranked
+    """Every feed row numbered 1..n within its trip key.
 
-
-RANK_TRIPS_BY_KEY_SQL = f"""
-SELECT *, CAST(row_number() OVER (PARTITION BY {_KEYS_SQL}
-       ORDER BY PickupDate DESC, {_TIE_BREAK_SQL}) AS INT) AS row_num
-FROM {FEEDS_UNION_SQL}
-"""
+    The fact load orders a key's rows by pick-up time, which is part of the
+    key, so all rows tie and any numbering is one the load could produce;
+    numbering without an order lets a heavily repeated key stay spread over
+    tasks (see :func:`keelson.operators.dedup.number_within_key`).
+    :func:`keelson.operators.dedup.rank_by_key` numbers in a given order.
+    """
+    return number_within_key(read_feeds(spark, tables_dir), KEY)
 
 
 def dedup_trips(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -163,3 +163,30 @@ def test_first_by_rank_follows_the_callers_order(spark):
     df = spark.createDataFrame([(1, 5, "a"), (1, 7, "b"), (None, 2, "c"), (None, 9, "d")], "k int, n int, s string")
     assert rows(first_by_rank(df, ["k"], [F.col("n").asc()])) == bag((1, 5, "a"), (None, 2, "c"))
     assert rows(first_by_rank(df, ["k"])) == rows(dedup_by_key(df, ["k"]))
+
+
+def test_number_within_key_gives_one_to_n_per_key_across_partitions(spark):
+    from keelson.operators.dedup import number_within_key
+
+    # A hot key (a third of the rows), a NULL key and singletons, spread
+    # over several input partitions.
+    data = [(None, i) for i in range(300)] + [(1, i) for i in range(300)] + [(i, 0) for i in range(2, 302)]
+    df = spark.createDataFrame(data, "k int, v int").repartition(5)
+    out = number_within_key(df, ["k"])
+    per_key = {}
+    for r in out.collect():
+        per_key.setdefault(r.k, []).append(r.row_num)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_key.values())
+    assert sorted(map(tuple, out.select("k", "v").collect()), key=str) == sorted(map(tuple, data), key=str)
+
+
+def test_rank_trips_by_key_numbers_every_feed_row(spark, sf_dir):
+    from keelson.plans import feeds
+
+    ranked = feeds.rank_trips_by_key(spark, sf_dir)
+    groups = ranked.groupBy(F.struct(*feeds.KEY).alias("g")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("row_num").alias("lo"), F.max("row_num").alias("hi"),
+        F.countDistinct("row_num").alias("d"),
+    )
+    assert groups.filter("lo != 1 OR hi != n OR d != n").count() == 0
+    assert ranked.count() == feeds.read_feeds(spark, sf_dir).count()
