@@ -11,6 +11,7 @@ from keelson.functions.predicates import any_null
 from keelson.functions.timefns import landing_lag_seconds, month_start
 from keelson.operators.dedup import dedup_by_key, number_within_key
 from keelson.operators.union import union_by_name
+from keelson.session import new_work_dir
 from keelson.sources.tables import read_feed, read_table, type_name
 
 KEY = specs.TRIP_KEY
@@ -284,14 +285,13 @@ def quarantine_reasons(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def trip_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Feed rows with their quarantine reasons (empty when loadable).
-
-    With ``out_dir`` the rows are also written, in one pass, as two tables:
-    ``accepted`` (no reason) and ``quarantined`` (with reasons).
+    """Feed rows with their quarantine reasons (empty when loadable), written
+    in one pass as two tables under ``out_dir`` (a fresh folder under the
+    shared folder by default): ``status=accepted`` (no reason) and
+    ``status=quarantined`` (with reasons).  Returns all rows read back.
     """
     classified = quarantine_reasons(read_feeds(spark, tables_dir), read_table(spark, feed_path(tables_dir, "zone_lookup")))
-    if out_dir is None:
-        return classified
+    out_dir = out_dir or new_work_dir(spark, "quarantine")
     status = F.when(F.size("reasons") == 0, F.lit("accepted")).otherwise(F.lit("quarantined"))
     classified.withColumn("status", status).write.partitionBy("status").parquet(out_dir)
     return spark.read.parquet(out_dir).drop("status")

@@ -180,3 +180,42 @@ def test_fact_load_rewrites_only_touched_months(spark, sf_dir, work_dir):
         source=dedup_by_key(march, specs.TRIP_KEY), target=loads.read_version(spark, first.path),
     ).drop("action")
     assert sorted(map(str, whole.collect())) == sorted(map(str, layout.read(spark, "trip_fact").collect()))
+
+
+def test_quarantine_writes_accepted_and_quarantined_tables(spark, sf_dir, work_dir):
+    from keelson.plans import feeds
+
+    out = os.path.join(work_dir, "q")
+    rows = feeds.trip_quarantine(spark, sf_dir, out)
+    accepted = spark.read.parquet(os.path.join(out, "status=accepted"))
+    quarantined = spark.read.parquet(os.path.join(out, "status=quarantined"))
+    assert accepted.filter(F.size("reasons") > 0).count() == 0
+    assert quarantined.filter(F.size("reasons") == 0).count() == 0
+    assert accepted.count() + quarantined.count() == rows.count() == feeds.read_feeds(spark, sf_dir).count()
+
+
+def test_monthly_backfill_resumes_after_a_stop(spark, sf_dir, work_dir):
+    from keelson.operators.dedup import dedup_by_key
+    from keelson.plans import reruns
+    from keelson.plans.feeds import read_feeds
+    from keelson.sources.store import versions
+
+    root = os.path.join(work_dir, "store")
+    layout = Layout(sf_dir, root)
+    feeds_df = read_feeds(spark, sf_dir)
+    # A stop after the first two months were stored.
+    for month in ("2025-01", "2025-02"):
+        part = feeds_df.filter(F.date_format("PickupDate", "yyyy-MM") == month)
+        result = loads.load_table(
+            spark, layout, specs.TRIP_FACT, run_id=f"backfill-{month}",
+            source=dedup_by_key(part, specs.TRIP_KEY), key_rows=part,
+        )
+        assert result.status == "ok"
+    resumed = reruns.monthly_backfill(spark, sf_dir, root=root)
+    runs = [v.run_id for v in versions(spark, layout.location("trip_fact")) if v.committed]
+    assert runs.count("backfill-2025-01") == 1 and runs.count("backfill-2025-02") == 1
+    full = reruns.monthly_backfill(spark, sf_dir, root=os.path.join(work_dir, "other"))
+    assert sorted(map(str, resumed.collect())) == sorted(map(str, full.collect()))
+    again = reruns.monthly_backfill(spark, sf_dir, root=root)  # everything stored: nothing reloads
+    assert len([v for v in versions(spark, layout.location("trip_fact")) if v.committed]) == len(runs)
+    assert again.count() == resumed.count()
