@@ -22,6 +22,7 @@ import datetime as dt
 import json
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,18 +155,24 @@ def audit(
         raise ValueError("audits run on a branch")
     names = specs.AUDIT_ORDER if tables == "all" else list(tables)
     job_id, run_ts = run_stamp(job_id, run_ts)
-    verdicts = []
-    for table in names:
+
+    def check(table: str) -> tuple[Verdict, str | None]:
         try:
             path = layout.resolve(spark, table)
         except Exception as exc:
-            verdicts.append(Verdict(table, "error", message=str(exc).splitlines()[0]))
-            continue
-        verdict = validate_table(spark, table, path, suite_dir=suite_dir)
+            return Verdict(table, "error", message=str(exc).splitlines()[0]), None
+        return validate_table(spark, table, path, suite_dir=suite_dir), path
+
+    # Tables validate concurrently (each is a few small Spark jobs); they are
+    # then published and logged in the requested order.
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        checked = list(pool.map(check, names))
+    verdicts = []
+    for verdict, path in checked:
         verdicts.append(verdict)
         if publish and verdict.status != "error" and path is not None:
             try:
-                publish_branch_table(spark, layout, table)
+                publish_branch_table(spark, layout, verdict.table_name)
             except Exception as exc:
                 verdict.message = f"publish failed: {exc}".splitlines()[0]
     rows = verdict_rows(verdicts, job_id, run_ts, layout.repo, layout.branch)
