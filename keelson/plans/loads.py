@@ -306,36 +306,34 @@ def fact_load_null_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dim_merge_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preview of all five dimension loads: (table_name, key_value, action).
 
-    A dimension whose load would fail on an ambiguous match yields no rows.
-    The ambiguity is flagged per row instead of raised, then tables with any
-    flagged row are removed with an anti-join on the table name.
+    A dimension whose load would fail on an ambiguous match yields no rows;
+    whether one would is a small count (stored keys that repeat in the feed)
+    decided before the dimension's rows are added.
     """
     layout = Layout(tables_dir)
     parts = []
     for spec in specs.DIMENSIONS:
         source = layout.read_input(spark, spec.sources[0])
         target = current_target(spark, layout, spec.name)
+        key = spec.keys[0]
+        if target is not None:
+            repeated = (
+                source.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").select(key)
+            )
+            if target.select(key).join(repeated, key, "left_semi").limit(1).count():
+                continue
         merged = upsert(
             target, source, spec.keys, spec.tracked, check_ambiguous=False, action_col="action"
         )
-        key = spec.keys[0]
-        # Rows that would make the load fail: a target key with several source rows.
-        dup_keys = (
-            source.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").select(key)
-        )
-        ambiguous = (
-            (target if target is not None else source.limit(0))
-            .select(key)
-            .join(dup_keys, key, "left_semi")
-            .select(F.lit(spec.name).alias("table_name"))
-            .distinct()
-        )
-        rows = merged.select(
-            F.lit(spec.name).alias("table_name"),
-            F.col(key).cast("string").alias("key_value"),
-            "action",
+        parts.append(
+            merged.select(
+                F.lit(spec.name).alias("table_name"),
+                F.col(key).cast("string").alias("key_value"),
+                "action",
+            )
         )
-        parts.append(rows.join(ambiguous, "table_name", "left_anti"))
+    if not parts:
+        return spark.createDataFrame([], "table_name string, key_value string, action string")
     return union_by_name(parts)
 
 
