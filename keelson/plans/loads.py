@@ -8,7 +8,6 @@ with an observation on the write itself, so they cost no extra pass.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson import specs
-from keelson.functions.predicates import any_null
 from keelson.operators.dedup import dedup_by_key
 from keelson.operators.union import union_by_name
 from keelson.plans.loads import LoadResult, load_table, run_refresh
