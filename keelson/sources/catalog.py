@@ -50,6 +50,8 @@ def register_table(spark: SparkSession, layout: Layout, table: str, name: str) -
     path = layout.resolve(spark, table)
     if path is None:
         raise FileNotFoundError(f"table {table} has no stored contents")
+    if spark.catalog.tableExists(name):
+        return name  # an existing name is left pointing where it points
     spark.sql(f"CREATE VIEW IF NOT EXISTS {quote(name)} AS {version_sql(spark, path)}")
     location = layout.location(table)
     registry = f"{location}/{_REGISTRY}"

@@ -219,3 +219,18 @@ def test_monthly_backfill_resumes_after_a_stop(spark, sf_dir, work_dir):
     again = reruns.monthly_backfill(spark, sf_dir, root=root)  # everything stored: nothing reloads
     assert len([v for v in versions(spark, layout.location("trip_fact")) if v.committed]) == len(runs)
     assert again.count() == resumed.count()
+
+
+def test_registering_an_existing_name_changes_nothing(spark, work_dir):
+    inputs = os.path.join(work_dir, "in")
+    _table(spark, f"{inputs}/t.parquet", [(1,)], "k int")
+    base = Layout(inputs, os.path.join(work_dir, "store"))
+    b1, b2 = base.on_branch("r", "one"), base.on_branch("r", "two")
+    schema = branch_schema("r", "names", namespace=base.root)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+    name = register_table(spark, b1, "t", f"{schema}.t")
+    register_table(spark, b2, "t", name)  # exists already: a no-op
+    b2.write(spark.createDataFrame([(7,), (8,), (9,)], "k int"), "t")
+    assert spark.table(f"`{schema}`.t").count() == 1  # still b1's table
+    b1.write(spark.createDataFrame([(1,), (2,)], "k int"), "t")
+    assert spark.table(f"`{schema}`.t").count() == 2
