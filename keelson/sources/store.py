@@ -85,23 +85,47 @@ class Version:
     committed: bool
 
 
-def versions(spark: SparkSession, location: str) -> list[Version]:
-    """All version folders of a table location, oldest first."""
+def _version_names(spark: SparkSession, location: str) -> list[tuple[int, str | None, str]]:
     found = []
     for name in list_dir(spark, location):
         m = _VERSION.match(name)
-        if not m:
-            continue
-        path = f"{location}/{name}"
-        found.append(
-            Version(int(m.group(1)), m.group(2), path, path_exists(spark, f"{path}/{_MARKER}"))
-        )
-    return sorted(found, key=lambda v: v.number)
+        if m:
+            found.append((int(m.group(1)), m.group(2), f"{location}/{name}"))
+    return sorted(found)
+
+
+def versions(spark: SparkSession, location: str) -> list[Version]:
+    """All version folders of a table location, oldest first."""
+    return [
+        Version(n, run, path, path_exists(spark, f"{path}/{_MARKER}"))
+        for n, run, path in _version_names(spark, location)
+    ]
+
+
+def committed_run(spark: SparkSession, location: str, run_id: str) -> str | None:
+    """The committed folder written under ``run_id``, if any (only folders
+    of that run are probed for their marker)."""
+    for _, run, path in reversed(_version_names(spark, location)):
+        if run == run_id and path_exists(spark, f"{path}/{_MARKER}"):
+            return path
+    return None
+
+
+def latest_committed(spark: SparkSession, location: str, accept) -> Version | None:
+    """The newest committed version whose run id passes ``accept``."""
+    for n, run, path in reversed(_version_names(spark, location)):
+        if accept(run) and path_exists(spark, f"{path}/{_MARKER}"):
+            return Version(n, run, path, True)
+    return None
 
 
 def current_version(spark: SparkSession, location: str) -> Version | None:
-    committed = [v for v in versions(spark, location) if v.committed]
-    return committed[-1] if committed else None
+    """The newest committed version; markers are checked from the newest
+    folder down, so a long history costs one listing and a few lookups."""
+    for n, run, path in reversed(_version_names(spark, location)):
+        if path_exists(spark, f"{path}/{_MARKER}"):
+            return Version(n, run, path, True)
+    return None
 
 
 def write_version(
@@ -114,8 +138,8 @@ def write_version(
     commit with the new folder (used to repoint registered names).
     """
     spark = df.sparkSession
-    existing = versions(spark, location)
-    number = (existing[-1].number + 1) if existing else 1
+    existing = _version_names(spark, location)
+    number = (existing[-1][0] + 1) if existing else 1
     suffix = f"-{_safe(run_id)}" if run_id else ""
     path = f"{location}/v{number:06d}{suffix}"
     df.write.mode("errorifexists").parquet(path)
@@ -172,8 +196,8 @@ def write_manifest_version(
     spark: SparkSession, location: str, manifest: dict, run_id: str | None = None, on_commit=None
 ) -> str:
     """Commit a partitioned version whose data folders are already written."""
-    existing = versions(spark, location)
-    number = (existing[-1].number + 1) if existing else 1
+    existing = _version_names(spark, location)
+    number = (existing[-1][0] + 1) if existing else 1
     suffix = f"-{_safe(run_id)}" if run_id else ""
     path = f"{location}/v{number:06d}{suffix}"
     write_text(spark, f"{path}/{MANIFEST}", json.dumps(manifest))
@@ -332,7 +356,4 @@ class Layout:
 
     def committed_by(self, spark: SparkSession, table: str, run_id: str) -> str | None:
         """The folder of ``table`` that run ``run_id`` committed, if any."""
-        for v in versions(spark, self.location(table)):
-            if v.committed and v.run_id == _safe(run_id):
-                return v.path
-        return None
+        return committed_run(spark, self.location(table), _safe(run_id))

@@ -18,11 +18,11 @@ from pyspark.sql import types as T
 from keelson.functions.predicates import keys_equal
 from keelson.functions.timefns import month_label
 from keelson.sources.store import (
+    committed_run,
     current_version,
     read_manifest,
     read_parts,
     read_version,
-    versions,
     write_manifest_version,
     write_partitions,
     write_version,
@@ -34,7 +34,7 @@ def _batch_id(query_name: str, batch_id: int) -> str:
 
 
 def committed(spark, location: str, run_id: str) -> bool:
-    return any(v.committed and v.run_id == run_id for v in versions(spark, location))
+    return committed_run(spark, location, run_id) is not None
 
 
 def read_current(spark, location: str, empty: DataFrame | None = None) -> DataFrame | None:
