@@ -210,14 +210,19 @@ def run_refresh(
     *,
     run_id: str | None = None,
     dimensions: Sequence[specs.TableSpec] = specs.DIMENSIONS,
+    only: Sequence[str] | None = None,
 ) -> list[LoadResult]:
     """Load the dimensions concurrently, then the fact if all succeeded.
 
     With a ``run_id``, a load that this run already committed is skipped and
     its committed version is kept, so a rerun after a stop finishes the same
-    refresh without applying any load twice.  Raises :class:`RefreshFailed`
-    when a dimension load fails (the fact is then left unloaded).
+    refresh without applying any load twice.  ``only`` restricts the run to
+    the named tables (the fact still waits for the named dimensions).
+    Raises :class:`RefreshFailed` when a dimension load fails (the fact is
+    then left unloaded).
     """
+    if only is not None:
+        dimensions = [d for d in dimensions if d.name in only]
 
     def one(spec: specs.TableSpec) -> LoadResult:
         if run_id is not None:
@@ -226,10 +231,12 @@ def run_refresh(
                 return LoadResult(spec.name, "skipped", done)
         return load_table(spark, layout, spec, run_id=run_id)
 
-    with ThreadPoolExecutor(max_workers=len(dimensions)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, len(dimensions))) as pool:
         results = list(pool.map(one, dimensions))
     if any(r.status == "failed" for r in results):
         raise RefreshFailed(results)
+    if only is not None and specs.TRIP_FACT.name not in only:
+        return results
     results.append(one(specs.TRIP_FACT))
     if results[-1].status == "failed":
         raise RefreshFailed(results)

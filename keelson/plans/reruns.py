@@ -101,6 +101,28 @@ def resume_refresh_star(
     return run_refresh(spark, layout, run_id=run_id)
 
 
+def restart_refresh_star(
+    spark: SparkSession,
+    tables_dir: str,
+    repo: str = "r",
+    branch: str = "b1",
+    run_id: str = "refresh-1",
+    committed_first: tuple[str, ...] = ("zone_dim", "rate_code_dim"),
+    root: str | None = None,
+) -> DataFrame:
+    """A refresh that stopped after ``committed_first`` committed, resumed
+    with the same run id; returns the stored rows per star table.
+
+    The resumed run skips the loads the run already committed, so the
+    counts equal one uninterrupted refresh: nothing is applied twice and no
+    load fails for matching its own earlier inserts.
+    """
+    layout = Layout(tables_dir, root or new_work_dir(spark, "restart"), repo, branch)
+    run_refresh(spark, layout, run_id=run_id, only=committed_first)
+    resume_refresh_star(spark, layout, run_id)
+    return stored_rows(spark, layout)
+
+
 def stored_rows(spark: SparkSession, layout: Layout) -> DataFrame:
     """Stored row count of every star table in a layout."""
     rows = []
@@ -141,7 +163,11 @@ UNION ALL SELECT 3, n.c, r1.rows + 2 * n.c FROM r1, n
             f"SELECT '{spec.name}', 2, CASE WHEN {fail1} OR {fail2} THEN 'failed' ELSE 'ok' END, "
             f"CASE WHEN {fail1} THEN {rows1} WHEN {fail2} THEN {first} ELSE {first} + {nullsrc} END"
         )
-    return fact, "\nUNION ALL ".join(parts), LOAD_FACT_TRIPS_SQL
+    stored = "\nUNION ALL ".join(
+        [f"SELECT '{spec.name}' AS table_name, count(*) AS rows FROM ({dim_load_sql(spec)})" for spec in specs.DIMENSIONS]
+        + [f"SELECT 'trip_fact', count(*) FROM ({LOAD_FACT_TRIPS_SQL})"]
+    )
+    return fact, "\nUNION ALL ".join(parts), LOAD_FACT_TRIPS_SQL, stored
 
 
-FACT_LOAD_RERUN_SQL, DIM_LOAD_RERUN_SQL, MONTHLY_BACKFILL_SQL = _rerun_sqls()
+FACT_LOAD_RERUN_SQL, DIM_LOAD_RERUN_SQL, MONTHLY_BACKFILL_SQL, RESTART_REFRESH_STAR_SQL = _rerun_sqls()

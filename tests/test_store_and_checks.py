@@ -234,3 +234,12 @@ def test_registering_an_existing_name_changes_nothing(spark, work_dir):
     assert spark.table(f"`{schema}`.t").count() == 1  # still b1's table
     b1.write(spark.createDataFrame([(1,), (2,)], "k int"), "t")
     assert spark.table(f"`{schema}`.t").count() == 2
+
+
+def test_resumed_refresh_equals_an_uninterrupted_one(spark, sf_dir, work_dir):
+    from keelson.plans import reruns
+
+    resumed = sorted(map(tuple, reruns.restart_refresh_star(spark, sf_dir, root=os.path.join(work_dir, "a")).collect()))
+    layout = Layout(sf_dir, os.path.join(work_dir, "b"), "r", "b1")
+    loads.run_refresh(spark, layout, run_id="once")
+    assert resumed == sorted(map(tuple, reruns.stored_rows(spark, layout).collect()))
