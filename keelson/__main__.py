@@ -1,6 +1,6 @@
 """Command line: run a load, a star refresh or an audit.
 
-    python -m keelson refresh --inputs DIR --root DIR [--repo R --branch B] [--run-id ID]
+    python -m keelson refresh --inputs DIR --root DIR [--repo R --branch B] [--run-id ID] [--only T ...]
     python -m keelson load TABLE --inputs DIR --root DIR [--repo R --branch B]
     python -m keelson audit --inputs DIR --root DIR --repo R --branch B [--tables T ...]
     python -m keelson refresh-and-audit --inputs DIR --root DIR [--repo R --branch B]
@@ -29,7 +29,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--repo")
     parser.add_argument("--branch")
     parser.add_argument("--run-id")
-    parser.add_argument("--tables", nargs="*")
+    parser.add_argument("--tables", nargs="*", help="tables to audit (default all)")
+    parser.add_argument("--only", nargs="*", help="tables to refresh (default all)")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
         print(result.table, result.status, result.counts or result.error)
         return 0 if result.status == "ok" else 1
     if args.command == "refresh":
-        for r in loads.run_refresh(spark, layout, run_id=args.run_id):
+        for r in loads.run_refresh(spark, layout, run_id=args.run_id, only=args.only):
             print(r.table, r.status, r.counts)
         return 0
     if args.command == "audit":
