@@ -1,0 +1,2 @@
+"""Structured Streaming over landing trip files: the landing stream,
+exactly-once micro-batch sinks and the streaming jobs."""
