@@ -67,3 +67,48 @@ def test_dedup_is_idempotent_and_split_independent(spark, data, parts):
     assert again == one
     assert len(one) == len({(r[0], r[1]) for r in data})
     assert set(one) <= set(data)
+
+
+def _walk(rows, window, prior):
+    """Brute force: per key, in time order, keep a row when the last kept
+    time (or the prior one) is more than ``window`` earlier."""
+    last = dict(prior)
+    kept = []
+    for key, t, tag in sorted(rows, key=lambda r: (str(r[0]), r[1], r[2])):
+        if key not in last or t - last[key] > window:
+            kept.append((key, t))
+            last[key] = t
+    return sorted(kept, key=_order)
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 200), st.sampled_from(["a", "b"])),
+        max_size=25,
+    ),
+    prior=st.dictionaries(st.one_of(st.none(), st.integers(0, 3)), st.integers(-50, 50), max_size=3),
+)
+def test_keep_first_within_matches_brute_force(spark, rows, prior):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from keelson.operators.window_dedup import KEY, LAST, keep_first_within
+
+    base = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    data = [(k, base + dt.timedelta(seconds=t), tag) for k, t, tag in rows]
+    df = spark.createDataFrame(data, "k int, at timestamp, tag string")
+    prior_df = spark.createDataFrame(
+        [((k,), int((base + dt.timedelta(seconds=t)).timestamp() * 1_000_000)) for k, t in prior.items()],
+        f"{KEY} struct<k:int>, {LAST} long",
+    )
+    kept, state = keep_first_within(df, ["k"], "at", 10, prior_df)
+    naive = base.replace(tzinfo=None)  # the session time zone is UTC
+    got = sorted(
+        ((r.k, int((r.at - naive).total_seconds())) for r in kept.select("k", F.col("at")).collect()),
+        key=_order,
+    )
+    assert got == _walk(rows, 10, prior)
+    last = {r[KEY]["k"]: r[LAST] for r in state.collect()}
+    assert set(last) == {k for k, _, _ in rows} | set(prior)
