@@ -112,3 +112,20 @@ def test_keep_first_within_matches_brute_force(spark, rows, prior):
     assert got == _walk(rows, 10, prior)
     last = {r[KEY]["k"]: r[LAST] for r in state.collect()}
     assert set(last) == {k for k, _, _ in rows} | set(prior)
+
+
+@SETTINGS
+@given(
+    data=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 2)), st.sampled_from(["x", "y", None])), max_size=30),
+    parts=st.integers(1, 5),
+)
+def test_number_within_key_is_one_to_n(spark, data, parts):
+    from keelson.operators.dedup import number_within_key
+
+    df = spark.createDataFrame(data, "k int, s string").repartition(parts)
+    out = [tuple(r) for r in number_within_key(df, ["k"]).collect()]
+    per_key = {}
+    for k, s, n in out:
+        per_key.setdefault(k, []).append(n)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_key.values())
+    assert sorted(((k, s) for k, s, _ in out), key=_order) == sorted(data, key=_order)
