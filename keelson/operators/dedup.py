@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelson.session import shuffle_partitions
+
 
 def orderable(dt: T.DataType) -> bool:
     """Whether Spark can sort values of this type (maps and variants cannot)."""
@@ -113,7 +115,7 @@ def number_within_key(df: DataFrame, keys: Sequence[str], name: str = "row_num")
     and a key holding a large share of the rows stays spread over tasks.
     """
     cols = df.columns
-    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = shuffle_partitions(df.sparkSession)
     order = [c for c in _tie_break(df, [], ())]
     collapsed = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("__c"))
     hashed = F.xxhash64(*[F.col(f"`{c}`") for c in cols])

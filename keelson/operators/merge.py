@@ -38,6 +38,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.session import shuffle_partitions
+
 from keelson.functions.predicates import any_differs, any_null, keys_equal
 
 ACTIONS = ("insert", "update", "unchanged", "retain")
@@ -104,7 +106,7 @@ def upsert(
         [src[s_name[k]] for k in keys], [tgt[t_name[k]] for k in keys], null_safe_keys
     )
     if not null_safe_keys:
-        buckets = int(target.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = shuffle_partitions(target.sparkSession)
         spread = (F.monotonically_increasing_id() % buckets).cast("int")
         tgt = tgt.withColumn(
             "__t_salt", F.when(any_null([t_name[k] for k in keys]), spread).otherwise(F.lit(0))

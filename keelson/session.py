@@ -55,3 +55,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A folder under the shared work folder that no other run uses."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def shuffle_partitions(spark: SparkSession, default: int = 200) -> int:
+    """The session's shuffle partition count, or ``default`` when it is not
+    a plain number (some deployments let the platform choose)."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", str(default))
+    return int(value) if str(value).isdigit() else default
