@@ -32,7 +32,7 @@ COORDINATES = 64
 # probability 3e-6, and fewer than 32 of all 64 with probability 1e-8.
 PREFIX = 8
 MATCHES = 32
-BLOCK = 512  # documents of a posting list that one task compares with as many others
+BLOCK = 2048  # documents of a posting list that one task compares with as many others
 _CACHED_WORDS = 500_000
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
