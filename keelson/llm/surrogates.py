@@ -52,7 +52,8 @@ ENTITY = re.compile(
     rf"|\b(?P<title>{_TITLE})\.? (?:(?P<given>{_NAME}) )?(?P<surname>{_NAME})"
 )
 # Texts without any of these hold no entity and are never sent to Python.
-HINT = rf"@|[0-9][0-9.) -]{{0,2}}[0-9]|({_TITLE})[. ]"
+# The look-ahead at a title's first letter spares the others the comparison.
+HINT = rf"@|[0-9][0-9.) -]{{0,2}}[0-9]|(?=[{''.join(sorted({t[0] for t in _GENDER}))}])(?:{_TITLE})[. ]"
 
 
 def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
