@@ -31,6 +31,7 @@ LOOKALIKES = {
 }
 _FOLD = str.maketrans({c: plain for plain, others in LOOKALIKES.items() for c in others})
 _GAP = re.compile(r"[\W_]+")
+_SIGNS = re.compile(r"[!@$]+(?!\w)")  # at a word's end they are no letters
 HARMLESS = ("trash can", "trash bin", "clown fish", "class clown", "sore loser", "white trash bag")
 
 SAMPLE_ROWS = 20_000  # labelled texts that the lexicon is learned from, about
@@ -41,7 +42,7 @@ MIN_EVIDENCE = 20.0  # likelihood ratio that an entry needs
 
 def fold(text: str | None) -> str:
     """``text`` in plain letters, words set apart by single blanks."""
-    return " " + _GAP.sub(" ", (text or "").lower().translate(_FOLD)).strip() + " "
+    return " " + _GAP.sub(" ", _SIGNS.sub(" ", (text or "").lower()).translate(_FOLD)).strip() + " "
 
 
 @dataclass(frozen=True)
