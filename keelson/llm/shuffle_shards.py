@@ -20,6 +20,7 @@ from keelson.session import new_work_dir
 from keelson.sources.tables import read_table
 
 BUCKET_BYTES = 32 * 1024 * 1024
+LEAST_BUCKETS = 256  # so that small tables are shuffled in parallel too
 
 
 def write_shuffled(
@@ -42,7 +43,7 @@ def write_shuffled(
     spark = rows.sparkSession
     rows = rows.drop("shard", "slot")
     size = rows.select(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 64)).first()[0] or 0
-    buckets = max(1, -(-size // bucket_bytes))
+    buckets = max(LEAST_BUCKETS, -(-size // bucket_bytes))
     bucket = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(buckets)).cast("int")
 
     # One row per bucket: where its records begin in the overall order.
