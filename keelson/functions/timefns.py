@@ -10,12 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ntz_epoch_seconds(c: Column) -> Column:
-    """Seconds since the epoch of a wall-clock time read as UTC."""
-    return F.unix_seconds(
+def ntz_epoch_micros(c: Column) -> Column:
+    """Microseconds since the epoch of a wall-clock time read as UTC."""
+    return F.unix_micros(
         F.make_timestamp(
-            F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c),
-            F.lit("UTC"),
+            F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+            F.extract(F.lit("SECOND"), c), F.lit("UTC"),
         )
     )
 
@@ -44,8 +44,8 @@ def trip_end(pickup: Column, dropoff: Column) -> Column:
 
 
 def landing_lag_seconds(ingested: Column, pickup: Column, dropoff: Column) -> Column:
-    """Seconds from the end of the trip to when its row landed."""
-    return F.unix_seconds(ingested) - ntz_epoch_seconds(trip_end(pickup, dropoff))
+    """Seconds, with their fraction, from the end of the trip to when its row landed."""
+    return (F.unix_micros(ingested) - ntz_epoch_micros(trip_end(pickup, dropoff))) / 1_000_000
 
 
 def month_label(c: Column, instant: bool) -> Column:

@@ -3,6 +3,7 @@ the upsert, orphan ids and cosmetic text changes."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from keelson.operators.dedup import dedup_by_key
 from keelson.operators.merge import insert_only, update_only
 from keelson.operators.union import union_by_name
 from keelson.plans.feeds import FEEDS_UNION_SQL, TRIP_SURVIVORS_SQL, feed_path, read_feeds
-from keelson.sources.tables import read_table
+from keelson.sources.tables import nothing_stored, read_table
 
 KEY = specs.TRIP_KEY
 TRACKED = specs.TRIP_TRACKED
@@ -227,7 +228,9 @@ def dim_update_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         src = _read(spark, tables_dir, spec.sources[0])
         try:
             tgt = _read(spark, tables_dir, spec.name)
-        except Exception:
+        except AnalysisException as exc:
+            if not nothing_stored(exc):
+                raise
             continue  # a dimension that does not exist yet has nothing to update
         s = src.select(F.col(key).alias("__k"), *[F.col(c).alias(f"__s_{c}") for c in spec.tracked])
         t = tgt.select(F.col(key).alias("__tk"), *[F.col(c).alias(f"__t_{c}") for c in spec.tracked])

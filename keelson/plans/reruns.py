@@ -7,7 +7,6 @@ the run in flight, which left no committed version behind.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,9 +77,9 @@ def monthly_backfill(
         if done is not None:
             path = done
             continue
-        lo = dt.datetime(m.year, m.month, 1)
-        hi = dt.datetime(m.year + (m.month == 12), m.month % 12 + 1, 1)
-        lo_ts, hi_ts = F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")
+        # Bounds as text: a Python time would shift by the driver's time zone.
+        lo_ts = F.lit(f"{m:%Y-%m}-01").cast("timestamp_ntz")
+        hi_ts = F.lit(f"{m.year + (m.month == 12)}-{m.month % 12 + 1:02d}-01").cast("timestamp_ntz")
         part = unioned.filter((F.col("PickupDate") >= lo_ts) & (F.col("PickupDate") < hi_ts))
         result = load_table(
             spark, layout, specs.TRIP_FACT, run_id=run_id,

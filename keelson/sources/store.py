@@ -245,6 +245,10 @@ def write_partitions(
     drop = [c for c in observed.columns if c.startswith("__drop_")]
     observed.drop(*drop).write.partitionBy(PART_COLUMN).parquet(data_dir)
     metrics = obs.get
+    listed = sum(int(metrics[f"__rows_{i}"]) for i in range(len(keys)))
+    if listed != int(metrics["__all"]):
+        # Readers would never see the others, so nothing may be committed.
+        raise ValueError(f"{int(metrics['__all']) - listed} rows lie outside the partitions {keys}")
     parts = list(carried)
     for i, k in enumerate(keys):
         n = int(metrics[f"__rows_{i}"])

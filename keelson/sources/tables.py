@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -37,6 +38,11 @@ def read_table(
     return df if cols is None else df.select(*cols)
 
 
+def nothing_stored(exc: AnalysisException) -> bool:
+    """Whether a read failed only because no file is there (yet)."""
+    return exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_many(
     spark: SparkSession,
     paths: Iterable[str],

@@ -100,7 +100,8 @@ class SplitSink:
     and the others), one folder per batch id, overwritten if the batch runs
     again, so every row lands exactly once per table."""
 
-    def __init__(self, matched_dir: str, other_dir: str, predicate):
+    def __init__(self, matched_dir: str, other_dir: str, predicate, matched_only: tuple[str, ...] = ()):
+        self.matched_only = matched_only  # columns that the other table lacks
         self.matched_dir = matched_dir
         self.other_dir = other_dir
         self.predicate = predicate
@@ -110,6 +111,6 @@ class SplitSink:
         try:
             folder = f"batch={batch_id:09d}"
             batch.filter(self.predicate).write.mode("overwrite").parquet(f"{self.matched_dir}/{folder}")
-            batch.filter(~self.predicate).write.mode("overwrite").parquet(f"{self.other_dir}/{folder}")
+            batch.filter(~self.predicate).drop(*self.matched_only).write.mode("overwrite").parquet(f"{self.other_dir}/{folder}")
         finally:
             batch.unpersist()
