@@ -31,6 +31,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--run-id")
     parser.add_argument("--tables", nargs="*", help="tables to audit (default all)")
     parser.add_argument("--only", nargs="*", help="tables to refresh (default all)")
+    parser.add_argument("--suites", default=audit.SUITES_DIR, help="folder of the branch's check suites")
+    parser.add_argument("--job-id", help="id that ties the audit log's rows to a scheduler's run")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -46,11 +48,12 @@ def main(argv: list[str] | None = None) -> int:
         for r in loads.run_refresh(spark, layout, run_id=args.run_id, only=args.only):
             print(r.table, r.status, r.counts)
         return 0
+    checked = {"job_id": args.job_id, "suite_dir": args.suites}
     if args.command == "audit":
-        rows = audit.audit(spark, layout, args.tables or "all").collect()
+        rows = audit.audit(spark, layout, args.tables or "all", **checked).collect()
     else:
         loads.run_refresh(spark, layout, run_id=args.run_id)
-        rows = [] if layout.is_production else audit.audit(spark, layout, "all").collect()
+        rows = [] if layout.is_production else audit.audit(spark, layout, "all", **checked).collect()
     for row in rows:
         print(row.table_name, row.status)
     return 0

@@ -33,7 +33,7 @@ from keelson.operators.checks import RESULT_SCHEMA, Check, column_exists, column
 from keelson.plans.loads import run_refresh
 from keelson.session import new_work_dir
 from keelson.sources.catalog import publish_branch_table
-from keelson.sources.store import Layout, path_exists, read_version
+from keelson.sources.store import Layout, path_exists, read_text, read_version
 
 SUITES_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "suites")
 
@@ -58,17 +58,30 @@ class Verdict:
     status: str
     results: list[tuple] = field(default_factory=list)
     message: str | None = None
+    publish_error: str | None = None
 
     def result_text(self) -> str:
         if self.status in ("passed", "failed"):
-            return json.dumps([dict(zip(_RESULT_FIELDS, r, strict=True)) for r in self.results])
-        return self.message or ""
+            found = [dict(zip(_RESULT_FIELDS, r, strict=True)) for r in self.results]
+            return json.dumps(found + ([{"publish_error": self.publish_error}] if self.publish_error else []))
+        parts = [self.message, self.publish_error and f"publish failed: {self.publish_error}"]
+        return "; ".join(p for p in parts if p)
+
+
+def read_suite(spark: SparkSession | None, table: str, suite_dir: str) -> str | None:
+    """The text of ``table``'s suite, or None.  The suites of this package lie
+    beside its code and need no session; any other folder is read through Spark."""
+    path = suite_path(table, suite_dir)
+    if suite_dir != SUITES_DIR:
+        return read_text(spark, path)
+    if not os.path.exists(path):
+        return None
+    with open(path, encoding="utf-8") as fh:
+        return fh.read()
 
 
-def load_suite(path: str) -> list[Check]:
-    with open(path, encoding="utf-8") as fh:
-        doc = json.load(fh)
-    return [Check.from_json(item) for item in doc["expectations"]]
+def parse_suite(text: str) -> list[Check]:
+    return [Check.from_json(item) for item in json.loads(text)["expectations"]]
 
 
 def suite_path(table: str, suite_dir: str = SUITES_DIR) -> str:
@@ -90,11 +103,11 @@ def validate_table(
     extra_checks: Sequence[Check] = (),
 ) -> Verdict:
     """Validate the table stored at ``path`` with its suite; never raises."""
-    sp = suite_path(table, suite_dir)
-    if not os.path.exists(sp):
-        return Verdict(table, "missing_suite", message=f"no check suite for {table}")
     try:
-        checks = load_suite(sp) + list(extra_checks)
+        suite = read_suite(spark, table, suite_dir)
+        if suite is None:
+            return Verdict(table, "missing_suite", message=f"no check suite for {table}")
+        checks = parse_suite(suite) + list(extra_checks)
     except Exception as exc:
         return Verdict(table, "error", message=f"check suite cannot be parsed: {exc}")
     try:
@@ -170,11 +183,12 @@ def audit(
     verdicts = []
     for verdict, path in checked:
         verdicts.append(verdict)
-        if publish and verdict.status != "error" and path is not None:
+        # Whatever its verdict, a table that has contents is published.
+        if publish and path is not None:
             try:
                 publish_branch_table(spark, layout, verdict.table_name)
             except Exception as exc:
-                verdict.message = f"publish failed: {exc}".splitlines()[0]
+                verdict.publish_error = (str(exc).strip() or type(exc).__name__).splitlines()[0]
     rows = verdict_rows(verdicts, job_id, run_ts, layout.repo, layout.branch)
     return append_audit_log(spark, rows, layout.audit_log_path if log else None)
 
@@ -440,7 +454,7 @@ CHECK_COLUMN_TYPE_SQL = "\nUNION ALL ".join(
 def _suite_sql() -> str:
     parts = []
     for table in _CHECK_TABLES:
-        for i, check in enumerate(load_suite(suite_path(table)), start=1):
+        for i, check in enumerate(parse_suite(read_suite(None, table, SUITES_DIR)), start=1):
             kind, col = check.expectation_type, check.column
             head = f"SELECT '{table}' AS table_name, {i} AS check_index, '{kind}' AS expectation_type, "
             if kind == "column_exists":

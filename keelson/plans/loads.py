@@ -8,6 +8,7 @@ with an observation on the write itself, so they cost no extra pass.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -22,7 +23,11 @@ from keelson.operators.dedup import dedup_by_key
 from keelson.operators.merge import ACTIONS, upsert
 from keelson.operators.union import union_by_name
 from keelson.session import new_work_dir
-from keelson.sources.store import Layout, read_manifest, read_parts, read_version, write_partitions
+from keelson.sources.store import (
+    Layout, read_manifest, read_parts, read_text, read_version, write_partitions, write_text,
+)
+
+_COUNTS = "_actions.json"  # rows per action, beside a version's data
 
 
 @dataclass
@@ -114,8 +119,14 @@ def load_table(
         path = layout.write(rows, spec.name, run_id)
     except Exception as exc:  # the load fails as a unit; the caller decides
         return LoadResult(spec.name, "failed", error=_first_line(exc))
-    counts = {k: int(v) for k, v in obs.get.items()}
-    return LoadResult(spec.name, "ok", path, counts)
+    return _loaded(spark, spec.name, path, {k: int(v) for k, v in obs.get.items()})
+
+
+def _loaded(spark: SparkSession, table: str, path: str, counts: dict[str, int]) -> LoadResult:
+    """The result of a committed load; its counts stay with the version, for
+    the report of a resumed run."""
+    write_text(spark, f"{path}/{_COUNTS}", json.dumps(counts))
+    return LoadResult(table, "ok", path, counts)
 
 
 def month_key(column: str):
@@ -187,7 +198,7 @@ def _load_by_month(
     path = layout.write_manifest(spark, spec.name, new_manifest, run_id)
     counts = {a: int(metrics[a]) for a in ACTIONS}
     counts["retain"] += sum(p["rows"] for p in carried)
-    return LoadResult(spec.name, "ok", path, counts)
+    return _loaded(spark, spec.name, path, counts)
 
 
 def _first_line(exc: BaseException) -> str:
@@ -228,7 +239,8 @@ def run_refresh(
         if run_id is not None:
             done = layout.committed_by(spark, spec.name, run_id)
             if done is not None:
-                return LoadResult(spec.name, "skipped", done)
+                counts = json.loads(read_text(spark, f"{done}/{_COUNTS}") or "{}")
+                return LoadResult(spec.name, "skipped", done, counts)
         return load_table(spark, layout, spec, run_id=run_id)
 
     with ThreadPoolExecutor(max_workers=max(1, len(dimensions))) as pool:

@@ -18,7 +18,7 @@ import re
 
 from pyspark.sql import SparkSession
 
-from keelson.sources.store import Layout, read_text, version_sql, write_text
+from keelson.sources.store import Layout, current_version, read_text, version_sql, write_text
 
 _REGISTRY = "_registered"
 
@@ -53,17 +53,27 @@ def register_table(spark: SparkSession, layout: Layout, table: str, name: str) -
     if spark.catalog.tableExists(name):
         return name  # an existing name is left pointing where it points
     spark.sql(f"CREATE VIEW IF NOT EXISTS {quote(name)} AS {version_sql(spark, path)}")
-    location = layout.location(table)
-    registry = f"{location}/{_REGISTRY}"
-    names = (read_text(spark, registry) or "").split()
-    if name not in names:
-        write_text(spark, registry, "\n".join(names + [name]) + "\n")
+    own = layout.location(table)
+    _add_line(spark, f"{own}/{_REGISTRY}", name)
+    if not layout.is_production:
+        # Until the branch's first write the name follows production.
+        _add_line(spark, f"{layout.production_location(table)}/{_REGISTRY}", f"{name}\t{own}")
     return name
 
 
+def _add_line(spark: SparkSession, path: str, line: str) -> None:
+    lines = (read_text(spark, path) or "").splitlines()
+    if line not in lines:
+        write_text(spark, path, "\n".join([*lines, line]) + "\n")
+
+
 def repoint_registered(spark: SparkSession, location: str, path: str) -> None:
-    """Point every name registered on ``location`` at the folder ``path``."""
-    for name in (read_text(spark, f"{location}/{_REGISTRY}") or "").split():
+    """Point every name registered on ``location`` at the folder ``path``, but
+    for names of branches that have contents of their own."""
+    for line in (read_text(spark, f"{location}/{_REGISTRY}") or "").splitlines():
+        name, _, branch = line.partition("\t")
+        if branch and current_version(spark, branch) is not None:
+            continue
         if spark.catalog.tableExists(name):
             spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS {version_sql(spark, path)}")
 
