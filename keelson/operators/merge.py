@@ -20,7 +20,8 @@ fails the job, before anything is written.
 
 Plan: a single full outer equi-join on the real key columns with a literal
 presence flag per side (keys themselves can be NULL), then one projection
-that picks whole rows.
+that picks whole rows.  Null-safe keys use two joins instead: the target left
+join the source, and the source's rows without a match.
 
 Hot groups: target rows with a NULL key part can never match under ``=``,
 and they accumulate (every run inserts such source rows again), so copies of
@@ -28,7 +29,8 @@ one such key could hold a large share of the table.  A full outer join
 cannot have its skew split at run time, so those rows get a salt, a
 deterministic spread over the shuffle partitions, as an extra join key.
 Every row that can match has salt 0 on both sides (source rows with a NULL
-key part get -1), so matching is unchanged.
+key part get -1), so matching is unchanged.  Null-safe keys can match, so they
+get no salt; a left join's skewed target partitions are split at run time.
 """
 
 from __future__ import annotations
@@ -86,6 +88,30 @@ def upsert(
         if c not in tfields:
             raise ValueError(f"column {c} is not in the target")
 
+    merged = _merge(
+        target, source, keys, tracked, null_safe_keys, null_safe_changes, check_ambiguous,
+        inserts=not null_safe_keys,
+    )
+    if null_safe_keys:
+        new = _unmatched(target, source, keys, True)
+        merged = merged.unionByName(new.withColumn("__action", F.lit("insert")))
+    return merged.withColumnRenamed("__action", action_col) if action_col else merged.drop("__action")
+
+
+def _merge(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    null_safe_keys: bool,
+    null_safe_changes: bool,
+    check_ambiguous: bool,
+    inserts: bool,
+) -> DataFrame:
+    """Target rows after the merge with their ``__action``, and with ``inserts``
+    the unmatched source rows too."""
+    tcols = target.columns
+    tfields = {f.name: f.dataType for f in target.schema.fields}
     idx = {c: i for i, c in enumerate(tcols)}
     s_name = {c: f"__s{idx[c]}" for c in tcols}
     t_name = {c: f"__t{idx[c]}" for c in tcols}
@@ -94,9 +120,16 @@ def upsert(
         *[F.col(f"`{c}`").cast(tfields[c]).alias(s_name[c]) for c in tcols],
         F.lit(True).alias("__s_present"),
     )
+    buckets = shuffle_partitions(target.sparkSession)
+    spread = (F.monotonically_increasing_id() % buckets).cast("int")
     if check_ambiguous:
-        w = Window.partitionBy(*[s_name[k] for k in keys])
-        src = src.withColumn("__s_rows", F.count(F.lit(1)).over(w))
+        same_key = [s_name[k] for k in keys]
+        if not null_safe_keys:
+            # Rows with a NULL key part match nothing, so they need no count
+            # and are spread instead of meeting in one task.
+            src = src.withColumn("__s_spread", F.when(any_null(same_key), spread).otherwise(F.lit(0)))
+            same_key = [*same_key, "__s_spread"]
+        src = src.withColumn("__s_rows", F.count(F.lit(1)).over(Window.partitionBy(*same_key)))
     tgt = target.select(
         *[F.col(f"`{c}`").alias(t_name[c]) for c in tcols],
         F.lit(True).alias("__t_present"),
@@ -106,8 +139,6 @@ def upsert(
         [src[s_name[k]] for k in keys], [tgt[t_name[k]] for k in keys], null_safe_keys
     )
     if not null_safe_keys:
-        buckets = shuffle_partitions(target.sparkSession)
-        spread = (F.monotonically_increasing_id() % buckets).cast("int")
         tgt = tgt.withColumn(
             "__t_salt", F.when(any_null([t_name[k] for k in keys]), spread).otherwise(F.lit(0))
         )
@@ -117,7 +148,7 @@ def upsert(
             "__s_salt", F.when(any_null([s_name[k] for k in keys]), F.lit(-1)).otherwise(F.lit(0))
         )
         cond = cond & (src["__s_salt"] == tgt["__t_salt"])
-    joined = src.join(tgt, cond, "full_outer")
+    joined = tgt.join(src, cond, "full_outer" if inserts else "left_outer")
 
     s_in = F.col("__s_present").isNotNull()
     t_in = F.col("__t_present").isNotNull()
@@ -134,15 +165,29 @@ def upsert(
     )
     take_source = ~t_in | (s_in & changed)
     out = [F.when(take_source, F.col(s_name[c])).otherwise(F.col(t_name[c])).alias(c) for c in tcols]
-    if action_col:
-        action = (
-            F.when(~t_in, F.lit("insert"))
-            .when(~s_in, F.lit("retain"))
-            .when(changed, F.lit("update"))
-            .otherwise(F.lit("unchanged"))
-        )
-        out.append(action.alias(action_col))
-    return joined.select(*out)
+    action = (
+        F.when(~t_in, F.lit("insert"))
+        .when(~s_in, F.lit("retain"))
+        .when(changed, F.lit("update"))
+        .otherwise(F.lit("unchanged"))
+    )
+    return joined.select(*out, action.alias("__action"))
+
+
+def _unmatched(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
+    """Source rows, in the target's columns and types, whose key no target row has.
+
+    The stored keys are reduced to distinct ones first, so copies of one key
+    collapse on each task before the shuffle.
+    """
+    src = source.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in target.schema.fields])
+    stored = target.select(*[F.col(f"`{k}`").alias(f"__k{i}") for i, k in enumerate(keys)])
+    names = stored.columns
+    if not null_safe:
+        stored = stored.where(~any_null(names))  # they match nothing
+    stored = stored.distinct()
+    cond = keys_equal([src[k] for k in keys], [stored[n] for n in names], null_safe)
+    return src.join(stored, cond, "left_anti")
 
 
 def update_only(
@@ -150,12 +195,16 @@ def update_only(
     source: DataFrame,
     keys: Sequence[str],
     tracked: Sequence[str],
-    **kwargs,
+    *,
+    null_safe_keys: bool = False,
+    null_safe_changes: bool = False,
+    check_ambiguous: bool = True,
 ) -> DataFrame:
     """Only the update half: changed matched rows take the source's values;
     nothing is added, so the row count is the target's."""
-    merged = upsert(target, source, keys, tracked, action_col="__action", **kwargs)
-    return merged.filter(F.col("__action") != "insert").drop("__action")
+    return _merge(
+        target, source, keys, tracked, null_safe_keys, null_safe_changes, check_ambiguous, inserts=False
+    ).drop("__action")
 
 
 def insert_only(
@@ -165,19 +214,4 @@ def insert_only(
     null_safe_keys: bool = False,
 ) -> DataFrame:
     """Only the insert half: target rows unchanged plus unmatched source rows."""
-    tcols = target.columns
-    tfields = {f.name: f.dataType for f in target.schema.fields}
-    src = source.select(*[F.col(f"`{c}`").cast(tfields[c]).alias(c) for c in tcols])
-    if null_safe_keys:
-        probe = target.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
-        cond = keys_equal(
-            [src[k] for k in keys], [probe[f"__k{i}"] for i in range(len(keys))], True
-        )
-        new = src.join(probe, cond, "left_anti")
-    else:
-        # A NULL key part matches nothing, so such rows are always new.  The
-        # stored keys are reduced to distinct non-null keys first, so copies
-        # of one key collapse on each task before the shuffle.
-        stored = target.select(*keys).where(~any_null(keys)).distinct()
-        new = src.join(stored, list(keys), "left_anti")
-    return target.unionByName(new)
+    return target.unionByName(_unmatched(target, source, keys, null_safe_keys))

@@ -9,7 +9,7 @@ from keelson import specs
 from keelson.functions.joins import broadcast_bounded
 from keelson.functions.predicates import any_null
 from keelson.functions.timefns import landing_lag_seconds, month_start
-from keelson.operators.dedup import dedup_by_key, number_within_key
+from keelson.operators.dedup import dedup_by_key, first_by_rank, number_within_key
 from keelson.operators.union import union_by_name
 from keelson.session import new_work_dir
 from keelson.sources.tables import read_feed, read_table, type_name
@@ -120,6 +120,62 @@ TRIP_SURVIVORS_SQL = f"""
 DEDUP_TRIPS_SQL = f"SELECT * FROM {TRIP_SURVIVORS_SQL}"
 
 
+def latest_trip_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recently landed row of every trip key, so that a corrected
+    re-send replaces the earlier delivery."""
+    return first_by_rank(read_feeds(spark, tables_dir), KEY, [F.col("IngestedAt").desc_nulls_last()])
+
+
+LATEST_TRIP_DELIVERY_SQL = f"""
+SELECT * EXCLUDE (__rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_KEYS_SQL}
+                               ORDER BY IngestedAt DESC NULLS LAST, {_TIE_BREAK_SQL}) AS __rn
+  FROM {FEEDS_UNION_SQL}) WHERE __rn = 1
+"""
+
+
+_KNOWN_AFTER_DAYS = (1, 7, 30)
+
+
+def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue of each pick-up day as known 1, 7 and 30 days after it
+    began, and finally, to judge how final early figures are.
+
+    Each figure counts a trip once, by its latest row landed until then.  The
+    key holds the pick-up time, so one partially aggregated pass per key finds
+    its row for all four figures; a second one sums them by day.
+    """
+    day = F.to_date("PickupDate")
+    landed = F.struct("IngestedAt", "TotalAmount")
+    known = {
+        n: F.unix_micros("IngestedAt") < (F.unix_date(day).cast("bigint") + n) * 86_400_000_000
+        for n in _KNOWN_AFTER_DAYS
+    }
+    per_trip = read_feeds(spark, tables_dir).groupBy(*KEY).agg(
+        *[F.max(F.when(seen, landed)).alias(f"__{n}") for n, seen in known.items()],
+        F.max(landed).alias("__final"),
+    )
+    figures = []
+    for n in [*_KNOWN_AFTER_DAYS, "final"]:
+        figures.append(F.count(f"__{n}").alias(f"trips_{n}"))
+        figures.append(F.coalesce(F.sum(f"__{n}.TotalAmount"), F.lit(0.0)).alias(f"revenue_{n}"))
+    return per_trip.groupBy(day.alias("pickup_day")).agg(*figures)
+
+
+REVENUE_RESTATEMENT_SQL = f"""
+WITH known AS (
+  SELECT u.*, n, row_number() OVER (PARTITION BY n, {_KEYS_SQL}
+                                    ORDER BY IngestedAt DESC NULLS LAST, TotalAmount DESC NULLS LAST) AS rn
+  FROM {FEEDS_UNION_SQL} u JOIN (VALUES (1), (7), (30), (NULL)) d(n)
+    ON n IS NULL OR epoch(IngestedAt) < 86400 * (date_diff('day', DATE '1970-01-01', PickupDate::DATE) + n))
+SELECT PickupDate::DATE AS pickup_day,
+       {', '.join(f"count(*) FILTER (n {c}) AS trips_{name}, "
+                  f"coalesce(sum(TotalAmount) FILTER (n {c}), 0.0)::DOUBLE AS revenue_{name}"
+                  for name, c in [(1, '= 1'), (7, '= 7'), (30, '= 30'), ('final', 'IS NULL')])}
+FROM known WHERE rn = 1 GROUP BY 1
+"""
+
+
 def duplicate_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip keys delivered more than once, with distinct versions and whether
     both feeds delivered them.

@@ -102,6 +102,39 @@ def test_update_and_insert_halves(spark):
     assert ins.count() == 5  # 3 stored rows + key 3 + the NULL-key row
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_update_half_and_null_safe_merge_avoid_full_outer_joins(spark):
+    target = spark.createDataFrame([(1, "a", "x"), (None, "n", "x")], SCHEMA)
+    source = spark.createDataFrame([(1, "A", "y"), (3, "c", "y")], SCHEMA)
+    for df in (
+        update_only(target, source, ["k"], ["v"], check_ambiguous=False),
+        upsert(target, source, ["k"], ["v"], null_safe_keys=True),
+    ):
+        assert "FullOuter" not in _plan(df) and "LeftOuter" in _plan(df)
+
+
+def test_source_rows_with_null_keys_spread_before_they_are_counted(spark):
+    target = spark.createDataFrame([(1, "a", "x")], SCHEMA)
+    source = spark.createDataFrame([(None, "n", "y")] * 6, SCHEMA)
+    out = upsert(target, source, ["k"], ["v"])
+    windows = [line for line in _plan(out).splitlines() if "Window [" in line]
+    assert windows and all("__s_spread" in line for line in windows)
+    assert out.where("action = 'insert'").count() == 6
+
+
+def test_null_safe_merge_fails_only_for_ambiguous_matches(spark):
+    target = spark.createDataFrame([(None, "a", "x")], SCHEMA)
+    new = spark.createDataFrame([(2, "b", "y"), (2, "b", "y")], SCHEMA)
+    out = upsert(target, new, ["k"], ["v"], null_safe_keys=True)
+    assert rows(out, "k", "action") == bag((None, "retain"), (2, "insert"), (2, "insert"))
+    twice = spark.createDataFrame([(None, "b", "y"), (None, "c", "y")], SCHEMA)
+    with pytest.raises(Exception, match="ambiguous"):
+        upsert(target, twice, ["k"], ["v"], null_safe_keys=True).collect()
+
+
 def test_union_by_name_aligns_and_rejects(spark):
     a = spark.createDataFrame([(1, "x")], "id int, s string")
     b = spark.createDataFrame([("y", 2)], "s string, id int")
