@@ -145,8 +145,7 @@ def learn_lexicon(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lexico
     """
     labelled = labelled.where("label in (0, 1)")
     n = labelled.count()
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample_rows / max(n, 1)))
-    sample = labelled.where(share).select("text", F.col("label").cast("int").alias("label"))
+    sample = labelled.where(_sampled(n, sample_rows)).select("text", F.col("label").cast("int").alias("label"))
     sizes = {r.label: r.n for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic or not n_clean:
@@ -211,10 +210,22 @@ def score_texts(docs: DataFrame, lexicon: Lexicon, text: str = "text", into: str
     return docs.withColumn(into, score(text))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Training rows: labelled documents outside the held-out fifth."""
-    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").alias("label"))
-    return docs.select("doc_id", "text").join(known.where(~held_out()), "doc_id")
+def _sampled(n: int, sample_rows: int):
+    """Whether a row is among about ``sample_rows`` of ``n``, by a hash of its id."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample_rows / max(n, 1)))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Training rows: about ``sample_rows`` labelled documents outside the
+    held-out fifth.
+
+    Ids are sampled before they meet the texts.  The sample is small enough to
+    broadcast, so no text is shuffled.  Repeated label rows count once.
+    """
+    known = labels.where("toxic in (0, 1)").where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
+    present = known.distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = present.where(_sampled(present.count(), sample_rows))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def held_out():
