@@ -93,7 +93,7 @@ def upsert(
         inserts=not null_safe_keys,
     )
     if null_safe_keys:
-        new = _unmatched(target, source, keys, True)
+        new = unmatched(target, source, keys, True)
         merged = merged.unionByName(new.withColumn("__action", F.lit("insert")))
     return merged.withColumnRenamed("__action", action_col) if action_col else merged.drop("__action")
 
@@ -174,7 +174,7 @@ def _merge(
     return joined.select(*out, action.alias("__action"))
 
 
-def _unmatched(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
+def unmatched(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
     """Source rows, in the target's columns and types, whose key no target row has.
 
     The stored keys are reduced to distinct ones first, so copies of one key
@@ -214,4 +214,4 @@ def insert_only(
     null_safe_keys: bool = False,
 ) -> DataFrame:
     """Only the insert half: target rows unchanged plus unmatched source rows."""
-    return target.unionByName(_unmatched(target, source, keys, null_safe_keys))
+    return target.unionByName(unmatched(target, source, keys, null_safe_keys))

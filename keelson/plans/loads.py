@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keelson import specs
+from keelson.functions.predicates import any_differs, keys_equal
 from keelson.functions.timefns import month_label
 from keelson.operators.dedup import dedup_by_key
-from keelson.operators.merge import ACTIONS, upsert
+from keelson.operators.merge import ACTIONS, unmatched, upsert
 from keelson.operators.union import union_by_name
 from keelson.session import new_work_dir
 from keelson.sources.store import (
@@ -140,6 +141,30 @@ def _distinct_keys(df: DataFrame, column: str) -> set:
     return {r[0] for r in df.select(month_key(column).alias("k")).distinct().collect()}
 
 
+def _in_months(df: DataFrame, column: str, months: set) -> DataFrame:
+    """Rows of ``df`` in the given months; None among them stands for no time."""
+    month = month_key(column)
+    known = [m for m in months if m is not None]
+    return df.where(F.when(month.isNull(), F.lit(None in months)).otherwise(month.isin(known)))
+
+
+def _matches_by_month(
+    target: DataFrame, source: DataFrame, spec: specs.TableSpec, null_safe: bool
+) -> dict[str | None, tuple[int, int]]:
+    """Per month, the stored rows that the source matches and those it changes.
+
+    Only key and tracked columns of the stored rows are read, and one row per
+    month comes back.
+    """
+    cols = [*spec.keys, *spec.tracked]
+    s = source.select(*[F.col(c).alias(f"__s_{c}") for c in cols])
+    cond = keys_equal([F.col(f"__s_{k}") for k in spec.keys], [F.col(k) for k in spec.keys], null_safe)
+    changed = any_differs([F.col(f"__s_{c}") for c in spec.tracked], [F.col(c) for c in spec.tracked], null_safe)
+    found = target.select(*cols).join(s, cond).groupBy(month_key(spec.partition_column).alias("month"))
+    rows = found.agg(F.count(F.lit(1)).alias("matched"), F.count_if(changed).alias("changed")).collect()
+    return {r.month: (r.matched, r.changed) for r in rows}
+
+
 def _load_by_month(
     spark: SparkSession,
     layout: Layout,
@@ -149,14 +174,13 @@ def _load_by_month(
     source: DataFrame | None,
     key_rows: DataFrame | None,
 ) -> LoadResult:
-    """Upsert only the months the source touches; carry the others over.
+    """Upsert by month, writing only what the load changes.
 
     Every key contains the partition column, so a source row can only match
-    target rows of its own month: upserting the touched months alone gives
-    the same table as upserting everything.  Touched months are read from
-    their own folders (no scan of the rest) and written as new folders; the
-    new version's manifest lists those plus the previous folders of all
-    other months.  A first load from an unpartitioned table rewrites it once.
+    target rows of its own month.  A month with a changed row is written anew.
+    A month that only gains rows keeps its folders and gets one more, holding
+    the new rows.  All other months are carried over by reference.  A first
+    load from an unpartitioned table rewrites it once.
     """
     col = spec.partition_column
     if source is None:
@@ -168,27 +192,41 @@ def _load_by_month(
     touched = _distinct_keys(key_rows if key_rows is not None else source, col)
     current = layout.resolve(spark, spec.name)
     manifest = read_manifest(spark, current) if current is not None else None
-    carried: list[dict] = []
-    if current is None:
-        target = None
-    elif manifest is None:
-        target = spark.read.parquet(current)
-        touched |= _distinct_keys(target, col)
-    else:
-        carried = [p for p in manifest["parts"] if p["key"] not in touched]
-        target = read_parts(spark, manifest, touched)
-    merged = upsert(
-        target, source, spec.keys, spec.tracked,
-        null_safe_keys=null_safe, null_safe_changes=null_safe,
-        check_ambiguous=not spec.dedup, columns=list(spec.columns) or None,
-    )
-    keys = sorted(touched, key=lambda k: (k is None, k or ""))
+
+    def merge(target: DataFrame | None, rows: DataFrame) -> DataFrame:
+        return upsert(
+            target, rows, spec.keys, spec.tracked,
+            null_safe_keys=null_safe, null_safe_changes=null_safe,
+            check_ambiguous=not spec.dedup, columns=list(spec.columns) or None,
+        )
+
     try:
+        carried: list[dict] = []
+        unchanged = 0  # matched rows in folders that stay
+        if manifest is None:
+            target = None if current is None else spark.read.parquet(current)
+            if target is not None:
+                touched |= _distinct_keys(target, col)
+            merged = merge(target, source)
+        else:
+            rewritten = touched
+            if spec.dedup:  # else a repeated source key must reach the upsert, which refuses it
+                matches = _matches_by_month(read_parts(spark, manifest, touched), source, spec, null_safe)
+                rewritten = {month for month, (_, changed) in matches.items() if changed}
+                unchanged = sum(matched for month, (matched, _) in matches.items() if month not in rewritten)
+            carried = [p for p in manifest["parts"] if p["key"] not in rewritten]
+            grown = touched - rewritten
+            new = unmatched(
+                read_parts(spark, manifest, grown), _in_months(source, col, grown), spec.keys, null_safe
+            ).withColumn("action", F.lit("insert"))
+            merged = new
+            if rewritten:
+                merged = merge(read_parts(spark, manifest, rewritten), _in_months(source, col, rewritten)).unionByName(new)
         new_manifest, metrics = write_partitions(
             merged.withColumnRenamed("action", "__drop_action"),
             layout.location(spec.name),
             month_key(col),
-            keys,
+            sorted(touched, key=lambda k: (k is None, k or "")),
             carried,
             [F.count_if(F.col("__drop_action") == a).alias(a) for a in ACTIONS],
         )
@@ -197,7 +235,8 @@ def _load_by_month(
     new_manifest["partition_column"] = col
     path = layout.write_manifest(spark, spec.name, new_manifest, run_id)
     counts = {a: int(metrics[a]) for a in ACTIONS}
-    counts["retain"] += sum(p["rows"] for p in carried)
+    counts["unchanged"] += unchanged
+    counts["retain"] += sum(p["rows"] for p in carried) - unchanged
     return _loaded(spark, spec.name, path, counts)
 
 

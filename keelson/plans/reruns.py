@@ -7,6 +7,7 @@ the run in flight, which left no committed version behind.
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from keelson import specs
 from keelson.operators.dedup import dedup_by_key
 from keelson.operators.union import union_by_name
-from keelson.plans.loads import LoadResult, load_table, run_refresh
+from keelson.plans.loads import FACT_MERGE_ACTIONS_SQL, LoadResult, load_table, run_refresh
 from keelson.session import new_work_dir
-from keelson.sources.store import Layout, read_version
+from keelson.sources.store import Layout, read_manifest, read_version
 
 
 def fact_load_rerun(spark: SparkSession, tables_dir: str, runs: int = 3, root: str | None = None) -> DataFrame:
@@ -52,6 +53,70 @@ def dim_load_rerun(spark: SparkSession, tables_dir: str, root: str | None = None
     return spark.createDataFrame(rows, "table_name string, run int, status string, rows bigint")
 
 
+def pickup_months(trips: DataFrame) -> list[dt.date]:
+    """First days of the pick-up months of ``trips``, oldest first; only these
+    come back to the driver."""
+    month = F.trunc(F.to_date("PickupDate"), "month")
+    return sorted(r[0] for r in trips.select(month.alias("m")).distinct().collect() if r[0] is not None)
+
+
+def load_month(
+    spark: SparkSession, layout: Layout, trips: DataFrame, month: dt.date, run_id: str | None = None
+) -> LoadResult:
+    """Load the feed rows that were picked up in one month into the trip fact.
+    Raises when the load fails; the stored fact is then unchanged."""
+    # Bounds as text: a Python time would shift by the driver's time zone.
+    start = F.lit(f"{month:%Y-%m}-01").cast("timestamp_ntz")
+    end = F.lit(f"{month.year + (month.month == 12)}-{month.month % 12 + 1:02d}-01").cast("timestamp_ntz")
+    part = trips.filter((F.col("PickupDate") >= start) & (F.col("PickupDate") < end))
+    result = load_table(
+        spark, layout, specs.TRIP_FACT, run_id=run_id,
+        source=dedup_by_key(part, specs.TRIP_KEY), key_rows=part,
+    )
+    if result.status != "ok":
+        raise RuntimeError(f"load of {month:%Y-%m} failed: {result.error}")
+    return result
+
+
+def fact_load_one_month(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load the feeds one pick-up month at a time; per load and stored month,
+    the rows before and after, those added and replaced, and whether the
+    month's stored data was rewritten.
+
+    The fact is first split by month as it is, so that each load leaves the
+    folders of all other months in place.
+    """
+    layout = Layout(tables_dir, root or new_work_dir(spark, "months"))
+    trips = union_by_name([layout.read_input(spark, f) for f in specs.FEEDS])
+    none = trips.limit(0)
+    split = load_table(spark, layout, specs.TRIP_FACT, source=none, key_rows=none)
+    if split.status != "ok":
+        raise RuntimeError(f"the stored fact cannot be split by month: {split.error}")
+    before, rows = _rows_by_month(spark, split.path), []
+    for month in pickup_months(trips):
+        result = load_month(spark, layout, trips, month)
+        after = _rows_by_month(spark, result.path)
+        for stored, n in after.items():
+            own = stored == month
+            inserted, updated = (result.counts[a] if own else 0 for a in ("insert", "update"))
+            rows.append((month, stored, before.get(stored, 0), n, inserted, updated, updated > 0))
+        before = after
+    return spark.createDataFrame(
+        rows,
+        "load_month date, stored_month date, rows_before bigint, rows_after bigint, "
+        "inserted bigint, updated bigint, rewritten boolean",
+    )
+
+
+def _rows_by_month(spark: SparkSession, path: str) -> dict[dt.date | None, int]:
+    """Stored rows per month, as the version's manifest lists them."""
+    rows: dict[dt.date | None, int] = {}
+    for part in read_manifest(spark, path)["parts"]:
+        month = part["key"] and dt.date.fromisoformat(f"{part['key']}-01")
+        rows[month] = rows.get(month, 0) + part["rows"]
+    return rows
+
+
 def monthly_backfill(
     spark: SparkSession,
     tables_dir: str,
@@ -67,27 +132,11 @@ def monthly_backfill(
     """
     layout = Layout(tables_dir, root or new_work_dir(spark, "backfill"))
     unioned = union_by_name([layout.read_input(spark, f) for f in specs.FEEDS])
-    month = F.trunc(F.to_date("PickupDate"), "month")
-    # Only the distinct months come back to the driver.
-    months = sorted(r[0] for r in unioned.select(month.alias("m")).distinct().collect())
     path = None
-    for m in months:
-        run_id = f"{backfill_id}-{m:%Y-%m}"
+    for month in pickup_months(unioned):
+        run_id = f"{backfill_id}-{month:%Y-%m}"
         done = layout.committed_by(spark, specs.TRIP_FACT.name, run_id)
-        if done is not None:
-            path = done
-            continue
-        # Bounds as text: a Python time would shift by the driver's time zone.
-        lo_ts = F.lit(f"{m:%Y-%m}-01").cast("timestamp_ntz")
-        hi_ts = F.lit(f"{m.year + (m.month == 12)}-{m.month % 12 + 1:02d}-01").cast("timestamp_ntz")
-        part = unioned.filter((F.col("PickupDate") >= lo_ts) & (F.col("PickupDate") < hi_ts))
-        result = load_table(
-            spark, layout, specs.TRIP_FACT, run_id=run_id,
-            source=dedup_by_key(part, specs.TRIP_KEY), key_rows=part,
-        )
-        if result.status != "ok":
-            raise RuntimeError(f"backfill of {m:%Y-%m} failed: {result.error}")
-        path = result.path
+        path = done or load_month(spark, layout, unioned, month, run_id).path
     if path is None:
         return layout.read(spark, specs.TRIP_FACT.name)
     return read_version(spark, path)
@@ -133,7 +182,7 @@ def stored_rows(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def _rerun_sqls():
     from keelson.plans.feeds import TRIP_SURVIVORS_SQL
-    from keelson.plans.loads import FACT_MERGE_ACTIONS_SQL, LOAD_FACT_TRIPS_SQL, _dim_target, dim_load_sql
+    from keelson.plans.loads import LOAD_FACT_TRIPS_SQL, _dim_target, dim_load_sql
 
     nulls = " OR ".join(f"{k} IS NULL" for k in specs.TRIP_KEY)
     fact = f"""
@@ -169,4 +218,25 @@ UNION ALL SELECT 3, n.c, r1.rows + 2 * n.c FROM r1, n
     return fact, "\nUNION ALL ".join(parts), LOAD_FACT_TRIPS_SQL, stored
 
 
+FACT_LOAD_ONE_MONTH_SQL = f"""
+WITH months AS (
+  SELECT CAST(date_trunc('month', PickupDate) AS DATE) AS month,
+         count(*) FILTER (WHERE action = 'insert') AS new,
+         count(*) FILTER (WHERE action = 'update') AS changed,
+         count(*) FILTER (WHERE action <> 'insert') AS old
+  FROM ({FACT_MERGE_ACTIONS_SQL}) GROUP BY 1),
+loads AS (
+  SELECT DISTINCT CAST(date_trunc('month', PickupDate) AS DATE) AS month
+  FROM (SELECT PickupDate FROM yellow_trips UNION ALL SELECT PickupDate FROM green_trips)
+  WHERE PickupDate IS NOT NULL)
+SELECT l.month AS load_month, m.month AS stored_month,
+       old + CASE WHEN m.month < l.month THEN new ELSE 0 END AS rows_before,
+       old + CASE WHEN m.month <= l.month THEN new ELSE 0 END AS rows_after,
+       CASE WHEN m.month = l.month THEN new ELSE 0 END AS inserted,
+       CASE WHEN m.month = l.month THEN changed ELSE 0 END AS updated,
+       m.month = l.month AND changed > 0 AS rewritten
+FROM loads l, months m
+WHERE old > 0 OR m.month <= l.month
+"""
+
 FACT_LOAD_RERUN_SQL, DIM_LOAD_RERUN_SQL, MONTHLY_BACKFILL_SQL, RESTART_REFRESH_STAR_SQL = _rerun_sqls()

@@ -182,6 +182,30 @@ def test_fact_load_rewrites_only_touched_months(spark, sf_dir, work_dir):
     assert sorted(map(str, whole.collect())) == sorted(map(str, layout.read(spark, "trip_fact").collect()))
 
 
+def test_months_that_only_gain_rows_keep_their_folders(spark, sf_dir, work_dir):
+    from keelson.sources.store import read_manifest
+
+    layout = Layout(sf_dir, os.path.join(work_dir, "store"))
+    first = loads.load_table(spark, layout, specs.TRIP_FACT)
+    before = read_manifest(spark, first.path)["parts"]
+    stored = layout.read(spark, "trip_fact").dropna(subset=specs.TRIP_KEY)
+    one = {m: stored.where(F.date_format("PickupDate", "yyyy-MM") == m).limit(1) for m in ("2025-03", "2025-04")}
+    # March gains a trip and holds one that is sent again as it was; an April trip changes.
+    source = one["2025-03"].unionByName(one["2025-03"].withColumn("VendorID", F.lit(77))).unionByName(
+        one["2025-04"].withColumn("TotalAmount", F.lit(-12345.0)).fillna(0.0, ["TotalAmount"])
+    )
+    source = spark.createDataFrame(source.collect(), source.schema)
+    whole = loads.merge_preview(spark, layout, specs.TRIP_FACT, source=source)
+    actions = {r.action: r["count"] for r in whole.groupBy("action").count().collect()}
+    want = sorted(map(str, whole.drop("action").collect()))
+    result = loads.load_table(spark, layout, specs.TRIP_FACT, source=source)
+    after = read_manifest(spark, result.path)["parts"]
+    assert {p["key"] for p in before if p not in after} == {"2025-04"}
+    assert [p["rows"] for p in after if p["key"] == "2025-03" and p not in before] == [1]
+    assert sorted(map(str, layout.read(spark, "trip_fact").collect())) == want
+    assert {a: n for a, n in result.counts.items() if n} == actions
+
+
 def test_quarantine_writes_accepted_and_quarantined_tables(spark, sf_dir, work_dir):
     from keelson.plans import feeds
 
