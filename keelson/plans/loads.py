@@ -192,6 +192,8 @@ def _load_by_month(
     touched = _distinct_keys(key_rows if key_rows is not None else source, col)
     current = layout.resolve(spark, spec.name)
     manifest = read_manifest(spark, current) if current is not None else None
+    if manifest is not None and "partition_column" not in manifest:
+        manifest = None  # its rows aren't split by month yet
 
     def merge(target: DataFrame | None, rows: DataFrame) -> DataFrame:
         return upsert(
@@ -204,7 +206,7 @@ def _load_by_month(
         carried: list[dict] = []
         unchanged = 0  # matched rows in folders that stay
         if manifest is None:
-            target = None if current is None else spark.read.parquet(current)
+            target = None if current is None else read_version(spark, current)
             if target is not None:
                 touched |= _distinct_keys(target, col)
             merged = merge(target, source)
