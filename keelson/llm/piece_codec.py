@@ -10,19 +10,24 @@ project to byte spans of the original text.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 from keelson.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁".encode()  # how a model writes a blank
+SLICE_BYTES = 1 << 20  # text that a task encodes at once
 
 
 class CharacterMap:
@@ -138,29 +143,55 @@ def codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
-def encode_texts(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
+def _slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows with about SLICE_BYTES of text, or one longer text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    start = filled = 0
+    for i, size in enumerate(sizes):
+        if i > start and filled + size > SLICE_BYTES:
+            yield batch.slice(start, i - start)
+            start, filled = i, 0
+        filled += size + 64  # so that empty texts fill a slice too
+    yield batch.slice(start)
+
+
+def encode_texts(docs: DataFrame, model: str, text: str = "text", decoded: str | None = None) -> DataFrame:
     """``docs`` with ``ids`` and ``ends``, both packed as little-endian unsigned
     32-bit integers: the ids with begin and end ids, and where each id's span
     ends in the UTF-8 bytes of the text.
 
     ``model`` is a path that every executor can read.  A null text counts as
-    empty and has only the begin and end ids.  Existing columns named ids or
-    ends are replaced.
-    """
+    empty and has only the begin and end ids.  With ``decoded``, a column of
+    that name holds the text that the ids stand for, decoded in the same pass.
+    Existing columns of these names are replaced.
 
-    @F.pandas_udf("ids binary, ends binary")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        own, ids, ends = codec(model), [], []
-        for at in range(0, len(texts), 64):  # few enough that id lists stay small
-            some = texts.iloc[at : at + 64].tolist()
-            for t, x in zip(some, own.encode(some)):
-                ids.append(x.tobytes())
-                ends.append(own.ends(t.encode(), x).tobytes())
-        return pd.DataFrame({"ids": ids, "ends": ends})
+    A task holds the ids of one slice of its rows at a time, so its memory
+    doesn't grow with the length of the texts in a batch.
+    """
+    added = {"ids": T.BinaryType(), "ends": T.BinaryType()} | ({decoded: T.StringType()} if decoded else {})
+    kept = [c for c in docs.columns if c not in added]
+    source = "_source"
+    while source in docs.columns:
+        source += "_"
+    rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").alias(source))
+    new_fields = [T.StructField(c, kind) for c, kind in added.items()]
+    schema = T.StructType([*rows.schema.fields[:-1], *new_fields])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(model)
+        for batch in batches:
+            for part in _slices(batch, source) if batch.num_rows else ():
+                texts = [t or "" for t in part.column(source).to_pylist()]
+                ids = own.encode(texts)
+                new = [
+                    pa.array([x.tobytes() for x in ids], pa.binary()),
+                    pa.array([own.ends(t.encode(), x).tobytes() for t, x in zip(texts, ids)], pa.binary()),
+                ]
+                if decoded:
+                    new.append(pa.array([own.decode(x) for x in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], names=[*kept, *added])
 
-    coded = encode(F.coalesce(F.col(text), F.lit("")))
-    kept = [c for c in docs.columns if c not in ("ids", "ends")]
-    return docs.select(*kept, coded.alias("_coded")).select(*kept, "_coded.ids", "_coded.ends")
+    return rows.mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, model: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
@@ -183,8 +214,7 @@ def document_pieces(spark: SparkSession, tables_dir: str, model: str | None = No
     """Length and digests of every document's ids and of the text they decode to."""
     model = model or model_path()
     docs = read_table(spark, f"{tables_dir}/documents.parquet", ["doc_id", "text"])
-    coded = encode_texts(docs, model).select("doc_id", "ids", "ends")
-    return decode_ids(coded, model).select(
+    return encode_texts(docs, model, decoded="decoded").select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -185,11 +185,12 @@ def test_pieces_match_the_library_and_cover_the_bytes(spark):
     model = piece_codec.model_path()
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     texts = [*ODD, "▁x ▁", "<s> a\x00b", "  lead  and trail  "]
-    got = by_id(piece_codec.decode_ids(piece_codec.encode_texts(table(spark, texts), model), model))
+    encoded = piece_codec.encode_texts(table(spark, texts), model, decoded="at_once")
+    got = by_id(piece_codec.decode_ids(encoded, model))
     for i, text in enumerate(texts):
         ids = np.frombuffer(got[i].ids, "<u4").tolist()
         assert ids == library.encode(text or "", add_bos=True, add_eos=True)
-        assert got[i].decoded == library.decode(ids)
+        assert got[i].decoded == got[i].at_once == library.decode(ids)
         ends = np.frombuffer(got[i].ends, "<u4").astype(int)
         assert (np.diff(ends) >= 0).all() and ends[-1] == len((text or "").encode())
 
