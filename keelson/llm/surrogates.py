@@ -44,23 +44,60 @@ _GENDER = {title: gender for gender, titles in TITLES.items() for title in title
 _TITLE = "|".join(sorted(_GENDER, key=len, reverse=True))
 _NAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][^\W\d_]+"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+# Card numbers in groups of four, or of 4, 6 and the rest.  Those that begin with
+# 2 lie between 2200 and 2720, which keeps times written as digits out.
+_CARD = (
+    r"[3-6][0-9]{3}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{2,4}|[3-6][0-9]{16,18}"
+    r"|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}"
+    r"|2(?:[2-6][0-9]{2}|7[01][0-9]|720)(?:[ -]?[0-9]{4}){3}"
+)
+_GAP = r"[ \u00a0\u202f.()/-]{0,3}"
+# Phone numbers with a country code.  Where the length of its numbers is known,
+# digits that follow are not taken in.
+_ABROAD = (
+    rf"(?:\+|00(?=(?:{_GAP}[0-9]){{10}})){_GAP}(?:1(?:{_GAP}[0-9]){{10}}"
+    rf"|3{_GAP}[34]{_GAP}(?:\(0\){_GAP})?[1-9](?:{_GAP}[0-9]){{8}}"
+    rf"|4{_GAP}[49]{_GAP}(?:\(0\){_GAP})?[1-9](?:{_GAP}[0-9]){{6,10}}"
+    rf"|[1-9](?:{_GAP}[0-9]){{7,14}})(?![0-9])"
+)
+_NATIONAL = "|".join((
+    # English: 4155550123, (415) 555-0123, 1-415-555-0123
+    r"(?:1[ .-]?)?(?:\([2-9][0-9]{2}\)|[2-9][0-9]{2})[ .-]?[2-9][0-9]{2}[ .-]?[0-9]{4}",
+    r"(?:1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}",
+    # French: 01 23 45 67 89
+    r"0[1-9](?:[ \u00a0\u202f.-][0-9]{2}){4}",
+    # German and British: 030 12345678, (0171) 123 45 67, 030/123456-78, 020 7946 0958
+    r"\(?0[1-9](?=[0-9]{1,3}[) /-])(?:[ ()/-]{0,3}[0-9]){6,10}",
+    # French, German or British without gaps
+    r"0[1-9][0-9]{7,10}",
+    # Spanish: 612 345 678, 612 34 56 78, 91 123 45 67; with points it is an amount
+    r"[6-9][0-9]{2}(?P<gap>[ -]?)[0-9]{3}(?P=gap)[0-9]{3}",
+    r"[6-9][0-9]{2}(?:[ .-][0-9]{2}){3}|[89][0-9][ .-][0-9]{3}(?:[ .-][0-9]{2}){2}",
+))
 ENTITY = re.compile(
     r"(?P<email>[A-Za-z0-9][A-Za-z0-9_.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
-    rf"|(?P<ip>(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9]))"
-    r"|(?P<card>(?<![\w-])[3-6][0-9]{3}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{2,4}(?![\w-]))"
-    r"|(?P<phone>(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-][0-9]{2,4}){2,4}(?![\w-]))"
+    r"|(?=[+(0-9])(?:"  # spares letters the comparison with each kind of number
+    rf"(?P<ip>(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9]))"
+    rf"|(?P<card>(?<![\w-])(?:{_CARD})(?![\w-]))"
+    # A date is taken whole, so that its parts don't join the digits behind it.
+    r"|(?P<date>(?<![\w+])(?:[12][0-9]{3}(?P<ymd>[./-])[0-9]{2}(?P=ymd)[0-9]{2}"
+    r"|[0-9]{2}(?P<dmy>[./-])[0-9]{2}(?P=dmy)[12][0-9]{3})(?![\w-]|[./][0-9]))"
+    rf"|(?P<phone>(?<![\w+])(?:{_ABROAD}|(?<![0-9][.,/-])(?:{_NATIONAL})(?!\w|[.,/-][0-9])))"
+    r"|(?P<groups>(?<![\w+])(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-][0-9]{2,4}){2,4}(?![\w-])))"
     rf"|\b(?P<title>{_TITLE})\.? (?:(?P<given>{_NAME}) )?(?P<surname>{_NAME})"
 )
 # Texts without any of these hold no entity and are never sent to Python.
 # The look-ahead at a title's first letter spares the others the comparison.
-HINT = rf"@|[0-9][0-9.) -]{{0,2}}[0-9]|(?=[{''.join(sorted({t[0] for t in _GENDER}))}])(?:{_TITLE})[. ]"
+HINT = rf"@|[0-9]{_GAP}[0-9]|(?=[{''.join(sorted({t[0] for t in _GENDER}))}])(?:{_TITLE})[. ]"
 
 
 def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """Start, end, kind and canonical value of each entity, in order.
 
     The value is what all spellings share: the digits of a number, an address in
-    lower case.  A name's kind also has its script and gender.
+    lower case.  A name's kind also has its script and gender.  Phone numbers with
+    a country code begin with "+"; without one, only North American numbers tell
+    their country, so others count as numbers of their own.
     """
     for m in ENTITY.finditer(text):
         kind = m.lastgroup
@@ -71,15 +108,32 @@ def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
                     script = "cyrillic" if m[part][0] >= "А" else "latin"
                     told = f":{gender}" if part == "given" else ""
                     yield (*m.span(part), f"{part}:{script}{told}", m[part])
-        elif kind in ("card", "phone"):
-            digits = re.sub(r"[^0-9]", "", m[0])
-            # Fewer digits are dates and amounts rather than phone numbers.
-            if kind == "card" or 10 <= len(digits) <= 15:
+        elif kind == "card":
+            digits = _digits(m[0])
+            # Longer numbers without a valid checksum are mostly ids.
+            if len(digits) <= 16 or _checksum(digits) == 0:
                 yield (*m.span(), kind, digits)
-        else:
+        elif kind in ("phone", "groups"):
+            # In other groups, fewer digits are amounts rather than phone numbers.
+            if kind == "phone" or 10 <= len(_digits(m[0])) <= 15:
+                yield (*m.span(), "phone", _phone(m[0]))
+        elif kind != "date":
             yield (*m.span(), kind, m[0].lower())
 
 
+def _digits(found: str) -> str:
+    """The digits of a number, without the "(0)" that is not dialled from abroad."""
+    return re.sub(r"\(0\)|[^0-9]", "", found)
+
+
+def _phone(found: str) -> str:
+    """A phone number's digits, after "+" where the country is known."""
+    digits = _digits(found)
+    if found[0] == "+" or digits.startswith("00"):
+        return "+" + digits.removeprefix("00")
+    return f"+1{digits[-10:]}" if re.fullmatch("1?[2-9][0-9]{9}", digits) else digits
+
+
 def draw(secret: bytes, kind: str, value: str, attempt: int) -> str:
     """A surrogate for an entity.  Later attempts draw from ever more values."""
     seed = blake2b(f"{kind}\n{value}\n{attempt}".encode(), key=secret, digest_size=16).digest()
@@ -96,6 +150,11 @@ def draw(secret: bytes, kind: str, value: str, attempt: int) -> str:
         body = value[0] + digits(len(value) - 2)
         # The last digit keeps a valid checksum valid and a wrong one wrong.
         return body + str((_checksum(value) - _checksum(body + "0")) % 10)
+    if kind == "phone" and not re.fullmatch(r"\+1[0-9]{10}", value):
+        # The country or the kind of line still shows, unless such numbers run out.
+        shown = 4 if value[0] == "+" else 2 if value[0] == "0" else 1
+        shown = max(1, shown - attempt // 4)
+        return value[:shown] + digits(len(value) - shown)
     if kind == "phone":
         country, area, exchange = value[:-10], value[-10:-7], value[-7:-4]
         area = rng.choice("23456789") + digits(2)
@@ -121,8 +180,10 @@ def _checksum(number: str) -> int:
 def dress(found: str, kind: str, surrogate: str) -> str:
     """A surrogate in the spelling of the text that it replaces."""
     if kind in ("card", "phone"):
-        digits = iter(surrogate)
-        return re.sub(r"[0-9]", lambda _: next(digits), found)
+        shown, new = _digits(found), surrogate.removeprefix("+")
+        # A text may leave the country code out or put zeros before it.
+        digits = iter(shown[: max(0, len(shown) - len(new))] + new[-len(shown) :])
+        return re.sub(r"\(0\)|[0-9]", lambda m: m[0] if m[0] == "(0)" else next(digits), found)
     return surrogate.upper() if found.isupper() and len(found) > 1 else surrogate
 
 

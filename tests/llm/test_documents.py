@@ -89,6 +89,43 @@ def test_surrogates_keep_form_and_stay_apart(spark):
     assert "А" <= got[6].split()[1][0] <= "Я" and got[6].split()[1] != "Иванов"
 
 
+# Made-up numbers, by the value that their spellings share.
+NUMBERS = {
+    "phone +14155550123": ["+14155550123", "4155550123", "+1 (415) 555-0123", "415.555.0123", "1-415-555-0123"],
+    "phone +33123456789": ["+33 1 23 45 67 89", "+33 (0)1 23 45 67 89", "0033 123456789", "+33.1.23.45.67.89"],
+    "phone +493012345678": ["+49 30 12345678", "+49 (0)30 / 1234 5678", "004930 12345678"],
+    "phone +34612345678": ["+34 612 345 678", "+34612345678"],
+    "phone 0123456789": ["01 23 45 67 89", "0123456789", "01.23.45.67.89"],
+    "phone 03012345678": ["030 12345678", "(030) 1234 5678", "030/12345678", "03012345678"],
+    "phone 01711234567": ["0171 123 45 67", "0171-1234567"],
+    "phone 02079460958": ["020 7946 0958"],
+    "phone 612345678": ["612 345 678", "612 34 56 78", "612345678"],
+    "phone 911234567": ["91 123 45 67"],
+    "card 378282246310005": ["3782 822463 10005", "378282246310005"],
+    "card 30569309025904": ["3056 930902 5904"],
+    "card 2223003122003222": ["2223 0031 2200 3222", "2223003122003222"],
+    "card 6205500000000000004": ["6205500000000000004"],
+}
+
+
+@pytest.mark.parametrize("entity", NUMBERS)
+def test_numbers_are_found_in_every_form(entity):
+    kind, value = entity.split()
+    for form in NUMBERS[entity]:
+        for text in (form, f"On 2024-01-02 call {form}, please", f"am 02.01.2024 {form} 12 mal."):
+            at = text.index(form)
+            assert list(surrogates.entities(text)) == [(at, at + len(form), kind, value)], text
+        new = surrogates.dress(form, kind, surrogates.draw(b"k", kind, value, 0))
+        assert new != form and re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", form)
+        assert [e[2] for e in surrogates.entities(new)] == [kind]
+
+
+def test_dates_amounts_and_ids_are_no_numbers_of_people():
+    assert [e[3] for e in surrogates.entities("+353 12345, +12345678901234567")] == ["+35312345"]
+    for text in ("2024-01-02 12 30 45", "02.01.2024 12", "1.234.567.890", "612.345.678", "20240102123456", "v1.2.3"):
+        assert not list(surrogates.entities(text)), text
+
+
 def test_colliding_surrogates_are_drawn_again(spark, work_dir):
     people = [("given:latin:m", f"Name{i}") for i in range(40)]
     found = spark.createDataFrame([*people, *people, ("given:latin:m", "Adam")], "kind string, value string")
