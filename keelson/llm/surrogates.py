@@ -43,6 +43,7 @@ SYLLABLES = {
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 _TITLE = "|".join(sorted(_GENDER, key=len, reverse=True))
 _NAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][^\W\d_]+"
+_CAPITALISED = re.compile(rf"\b{_NAME}\b")
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Card numbers in groups of four, or of 4, 6 and the rest.  Those that begin with
 # 2 lie between 2200 and 2720, which keeps times written as digits out.
@@ -91,8 +92,8 @@ ENTITY = re.compile(
 HINT = rf"@|[0-9]{_GAP}[0-9]|(?=[{''.join(sorted({t[0] for t in _GENDER}))}])(?:{_TITLE})[. ]"
 
 
-def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """Start, end, kind and canonical value of each entity, in order.
+def _marked(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """Entities that show by their form or by a title before them.
 
     The value is what all spellings share: the digits of a number, an address in
     lower case.  A name's kind also has its script and gender.  Phone numbers with
@@ -121,6 +122,28 @@ def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
             yield (*m.span(), kind, m[0].lower())
 
 
+def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """Start, end, kind and canonical value of each entity, in order.
+
+    Once a text has a person with a title, the same given name or surname counts
+    everywhere in it.  If two persons share the word, it means the first.
+    """
+    found = list(_marked(text))
+    names: dict[str, tuple[str, str]] = {}
+    for _, _, kind, value in found:
+        if kind.startswith(("given:", "surname:")):
+            names.setdefault(value.lower(), (kind, value))
+    at = 0
+    for entity in [*found, None]:
+        if names:
+            for m in _CAPITALISED.finditer(text, at, entity[0] if entity else len(text)):
+                if known := names.get(m[0].lower()):
+                    yield (*m.span(), *known)
+        if entity:
+            yield entity
+            at = entity[1]
+
+
 def _digits(found: str) -> str:
     """The digits of a number, without the "(0)" that is not dialled from abroad."""
     return re.sub(r"\(0\)|[^0-9]", "", found)

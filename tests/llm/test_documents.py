@@ -126,6 +126,17 @@ def test_dates_amounts_and_ids_are_no_numbers_of_people():
         assert not list(surrogates.entities(text)), text
 
 
+def test_names_without_a_title_get_the_same_surrogate(spark):
+    # Made-up people.
+    text = "Berg? Mr Jonas Berg called +1 415 555 0123. BERG said Jonas's Bergen, Frau Weiß and Weiß; ein berg."
+    (row,) = surrogates.replace_entities(table(spark, [text]), b"k").collect()
+    given, name, other = re.search(r"Mr (\w+) (\w+) .* Frau (\w+)", row.text).groups()
+    assert not {given, name, other} & {"Jonas", "Berg", "Weiß"}
+    assert row.text.startswith(f"{name}? Mr {given} {name} called +1 ")
+    assert row.text.endswith(f". {name.upper()} said {given}'s Bergen, Frau {other} and {other}; ein berg.")
+    assert not list(surrogates.entities("Berg said nothing"))
+
+
 def test_colliding_surrogates_are_drawn_again(spark, work_dir):
     people = [("given:latin:m", f"Name{i}") for i in range(40)]
     found = spark.createDataFrame([*people, *people, ("given:latin:m", "Adam")], "kind string, value string")
