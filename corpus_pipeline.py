@@ -23,9 +23,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near-duplicates."""
-    groups = near_dup.near_duplicates(docs.select("doc_id", "text"))
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near-duplicates, that with the least id.
+
+    Ids may repeat or be null, so rows get a key of their own.  It is stored,
+    as a second reading could number them differently.
+    """
+    folder = new_work_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    rows = read_table(spark, f"{folder}/rows")
+    groups = near_dup.near_duplicates(rows.select("_row", "text"), key="_row")
+    kept = (
+        rows.select("_row", "doc_id")
+        .join(groups, "_row")
+        .groupBy("component_id")
+        .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("least"))
+    )
+    return rows.join(kept.select("least._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

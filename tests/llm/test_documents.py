@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from keelson.llm import (
     decontaminate, language_spans, near_dup, piece_codec, rule_ledger, secret_ledger, shuffle_shards,
     surrogates, toxicity,
@@ -174,6 +175,14 @@ def test_near_duplicates_match_all_pairs(spark, size, monkeypatch):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in own]
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark, work_dir):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(None, one), (None, f"{one} end"), (7, two), (7, two), (3, f"{two} end"), (7, three), (None, None), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, work_dir).collect()]
+    assert sorted(got, key=str) == sorted([(None, one), (3, f"{two} end"), (7, three), (None, None), (None, "x")], key=str)
+
+
 def test_toxicity_learns_word_families(spark):
     rng = np.random.default_rng(1)
     rows = []
