@@ -97,8 +97,9 @@ class Labeller:
         """The best language of each word, given the cost of switching."""
         main = int(scores.sum(0).argmax())
         gain = np.cumsum(np.concatenate([np.zeros((1, scores.shape[1])), scores - scores[:, [main]]]), 0)
-        if (gain - np.minimum.accumulate(gain)).max() <= SWITCH:
-            return np.full(len(scores), main)  # no stretch of words could pay for a switch
+        if (gain - np.minimum.accumulate(gain)).max() <= SWITCH / 2:
+            # One switch joins two stretches in other languages, so each pays half.
+            return np.full(len(scores), main)
         best, back = scores[0].copy(), np.zeros(scores.shape, np.int64)
         stay = np.arange(scores.shape[1])
         for i in range(1, len(scores)):

@@ -213,6 +213,12 @@ def test_mixed_texts_get_a_span_per_language(spark):
     assert [got[i].language.main for i in (1, 2, 3)] == ["de", "und", "und"]
 
 
+def test_two_short_spans_pay_for_one_switch():
+    model = language_spans.Model("k", ("de", "en", "fr"), (), np.zeros((1, 3)), {})
+    scores = np.array([[0, -2, -8]] * 5 + [[-8, -2, 0]] * 5, float)
+    assert language_spans.Labeller(model).path(scores).tolist() == [0] * 5 + [2] * 5
+
+
 def test_reordered_items_are_found(spark):
     item = [f"q{i}" for i in range(30)]
     items = spark.createDataFrame([(7, " ".join(item)), (8, "too short"), (9, None)], "item_id int, text string")
