@@ -27,9 +27,10 @@ MIN_DOCUMENTS = 10  # documents of a language that a term needs
 TOP_TERMS = 10
 SCALE = 1_000_000_000  # shares are whole numbers of this part
 _TERM = re.compile(rb"[a-z\x80-\xff]+")  # over UTF-8 in lower case
-_HELD_TERMS = 400_000  # a task passes its counts on beyond that many
+_HELD_TERMS = 200_000  # a task passes its counts on beyond that many
 _GROUPS, _TERMS = 64, 512  # groups and terms in a tile of the matrix, about
 _COUNTS = "lang string, source string, term string, n long, docs long"
+_COUNT_NAMES = [column.split()[0] for column in _COUNTS.split(", ")]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,16 +39,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words: dict[tuple, Counter] = defaultdict(Counter)
     docs: dict[tuple, Counter] = defaultdict(Counter)
 
-    def rows() -> pa.RecordBatch:
-        out = [
-            (lang, source, term.decode(), words[lang, source][term], n)
-            for (lang, source), own in docs.items()
-            for term, n in own.items()
-        ]
-        names = [c.split()[0] for c in _COUNTS.split(", ")]
-        types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64()]
-        columns = zip(*out) if out else [[]] * 5
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+    def rows() -> Iterator[pa.RecordBatch]:
+        for group, own in docs.items():
+            counts = [words[group][term] for term in own]
+            columns = [pa.array([name] * len(own), pa.string()) for name in group]
+            columns += [pa.array(own, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(own.values(), pa.int64())], _COUNT_NAMES)
+        words.clear()
+        docs.clear()
 
     for batch in batches:
         for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
@@ -55,10 +54,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words[lang, source].update(found)
             docs[lang, source].update({b"", *found})
         if sum(map(len, docs.values())) > _HELD_TERMS:
-            yield rows()
-            words.clear()
-            docs.clear()
-    yield rows()
+            yield from rows()
+    yield from rows()
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
@@ -162,9 +159,11 @@ def divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: i
     counts = read_table(spark, f"{folder}/counts")
 
     in_lang = counts.where("term <> ''").groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-    kept = in_lang.where(F.col("docs") >= min_documents).drop("docs")
+    in_lang.where(F.col("docs") >= min_documents).drop("docs").write.parquet(f"{folder}/kept")
+    kept = read_table(spark, f"{folder}/kept")
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    cells = counts.join(kept, ["lang", "term"]).drop("docs")
+    counts.join(kept, ["lang", "term"]).drop("docs").write.parquet(f"{folder}/cells")
+    cells = read_table(spark, f"{folder}/cells")
     totals = cells.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = (
         counts.where("term = ''").select("lang", "source")
