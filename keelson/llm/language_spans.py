@@ -30,6 +30,7 @@ WORD_WEIGHT = 8.0  # most that one word can say against a language
 UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 _CACHED_WORDS = 300_000
+_TOGETHER = 2_000  # texts labelled at once
 
 # First code points of script blocks, and their scripts; languages are compared
 # only within a script.
@@ -46,6 +47,15 @@ def script(word: str) -> str:
     return SCRIPTS[int(np.searchsorted(_STARTS, ord(word[0]), "right")) - 1][1]
 
 
+def has_letter(word: str) -> bool:
+    """Whether a run of word characters holds more than number signs such as ²."""
+    return word.isalpha() or any(map(str.isalpha, word))
+
+
+def words_of(text: str) -> list[str]:
+    return [w for w in _WORD.findall(text) if has_letter(w)]
+
+
 def letter_groups(word: str) -> list[str]:
     """Groups of up to three letters, with marks at the word's ends."""
     marked = f"^{word}$"
@@ -93,51 +103,71 @@ class Labeller:
         self.scores[at : at + len(new)] = np.maximum(scores - scores.max(1, keepdims=True), -WORD_WEIGHT)
         self.words.update(zip(new, range(at, at + len(new))))
 
-    def path(self, scores: np.ndarray) -> np.ndarray:
-        """The best language of each word, given the cost of switching."""
-        main = int(scores.sum(0).argmax())
-        gain = np.cumsum(np.concatenate([np.zeros((1, scores.shape[1])), scores - scores[:, [main]]]), 0)
-        if (gain - np.minimum.accumulate(gain)).max() <= SWITCH / 2:
-            # One switch joins two stretches in other languages, so each pays half.
-            return np.full(len(scores), main)
-        best, back = scores[0].copy(), np.zeros(scores.shape, np.int64)
-        stay = np.arange(scores.shape[1])
-        for i in range(1, len(scores)):
-            top = int(best.argmax())
-            switch = best[top] - SWITCH > best
-            back[i] = np.where(switch, top, stay)
-            best = np.where(switch, best[top] - SWITCH, best) + scores[i]
-        path = np.empty(len(scores), np.int64)
-        path[-1] = best.argmax()
-        for i in range(len(scores) - 1, 0, -1):
-            path[i - 1] = back[i, path[i]]
-        return path
-
     def label(self, texts: list[str | None]) -> list[tuple[str, float, list[tuple[int, int, str]]]]:
         """Per text its main language, that language's share of the letters, and
         the spans."""
-        words = [_WORD.findall(t.lower()) if t else [] for t in texts]
-        if self.model.languages:
-            self.learn(set().union(*words))
-        return [self._label(t, w) for t, w in zip(texts, words)]
-
-    def _label(self, text: str | None, words: list[str]) -> tuple[str, float, list[tuple[int, int, str]]]:
-        if not words or not self.model.languages:
+        words = [words_of(t.lower()) if t else [] for t in texts]
+        if not self.model.languages:
+            return [(UNKNOWN, 0.0, [])] * len(texts)
+        self.learn(set().union(*words))
+        scores = self.scores[[self.words[w] for own in words for w in own]]
+        lengths = np.array([len(own) for own in words])
+        paths = np.split(best_paths(scores, lengths), np.cumsum(lengths)[:-1])
+        return [self._spans(*row) for row in zip(texts, words, paths)]
+
+    def _spans(self, text: str | None, words: list[str], path: np.ndarray) -> tuple[str, float, list[tuple[int, int, str]]]:
+        if not words:
             return UNKNOWN, 0.0, []
-        path = self.path(self.scores[[self.words[w] for w in words]])
         letters = np.bincount(path, [len(w) for w in words], len(self.model.languages))
         main = int(letters.argmax())
         cuts = np.flatnonzero(np.diff(path)) + 1
         names = [self.model.languages[k] for k in path[np.concatenate([[0], cuts])]]
         starts = [0]
         if len(cuts):
-            places = [m.start() for m in _WORD.finditer(text)]
+            places = [m.start() for m in _WORD.finditer(text) if has_letter(m[0])]
             # Lower case splits a few letters in two; places then end early.
             starts += [places[min(c, len(places) - 1)] for c in cuts]
         spans = list(zip(starts, [*starts[1:], len(text)], names))
         return self.model.languages[main], float(letters[main] / letters.sum()), spans
 
 
+def best_paths(scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The best language of every word, given the cost of switching.
+
+    ``scores`` has a row per word, text after text, and ``lengths`` the words of
+    each text.  All texts advance together, a word at a time, so that a step is
+    a few array operations however many texts there are.
+    """
+    order = np.argsort(-lengths, kind="stable")
+    places = np.arange(lengths.max(initial=0))
+    active = np.searchsorted(-lengths[order], -places, "left")  # texts longer than each place
+    starts = np.concatenate([[0], np.cumsum(active)])
+    # Words by place, and within a place by text, the longest first.
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    first = np.repeat(np.cumsum(lengths) - lengths, lengths)
+    slot = starts[np.arange(len(scores)) - first] + np.repeat(rank, lengths)
+    ordered = np.empty_like(scores)
+    ordered[slot] = scores
+
+    stay = np.arange(scores.shape[1], dtype=np.int16)
+    back = np.empty(scores.shape, np.int16)
+    best = np.zeros((len(lengths), scores.shape[1]))
+    for i, n in enumerate(active):
+        now, at = best[:n], slice(starts[i], starts[i + 1])
+        top = now.argmax(1)[:, None]
+        switched = np.take_along_axis(now, top, 1) - SWITCH
+        back[at] = np.where(switched > now, top, stay)
+        best[:n] = np.maximum(switched, now) + ordered[at]
+    last = best.argmax(1)
+    path = np.empty(len(scores), np.int64)
+    for i in range(len(active) - 1, -1, -1):
+        n, at = active[i], slice(starts[i], starts[i + 1])
+        path[at] = last[:n]
+        last[:n] = np.take_along_axis(back[at], last[:n, None], 1)[:, 0]
+    return path[slot]
+
+
 @lru_cache(maxsize=1)
 def _labeller(model: Model) -> Labeller:
     return Labeller(model)
@@ -148,7 +178,7 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts: Counter = Counter()
     for batch in batches:
         for text, lang in zip(batch["text"], batch["lang"]):
-            for word, n in Counter(_WORD.findall(text.lower())).items():
+            for word, n in Counter(words_of(text.lower())).items():
                 counts[(lang, "", script(word))] += n
                 for group in letter_groups(word):
                     counts[(lang, group, "")] += n
@@ -173,7 +203,8 @@ def learn_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
         .groupBy("letters", "script")
         .agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"), F.sum("n").alias("n"))
     )
-    kept = counts.orderBy(F.desc("n"), "letters", "script").limit(MAX_GROUPS).collect()
+    # Scripts come first: there are few of them, and a rare one counts as well.
+    kept = counts.orderBy(F.length("letters") > 0, F.desc("n"), "letters", "script").limit(MAX_GROUPS).collect()
     languages = tuple(sorted({lang for r in kept for lang in r.by_lang}))
     table = {
         (r.letters, r.script): np.array([r.by_lang.get(lang, 0) for lang in languages], float) for r in kept
@@ -202,8 +233,8 @@ def label_languages(docs: DataFrame, model: Model, text: str = "text", into: str
     @F.pandas_udf("main string, share double, spans array<struct<start:int,end:int,lang:string>>")
     def label(texts: pd.Series) -> pd.DataFrame:
         own, out = _labeller(model), []
-        for at in range(0, len(texts), 200):
-            out += own.label(texts.iloc[at : at + 200].tolist())
+        for at in range(0, len(texts), _TOGETHER):
+            out += own.label(texts.iloc[at : at + _TOGETHER].tolist())
         return pd.DataFrame(out, columns=["main", "share", "spans"])
 
     return docs.withColumn(into, label(text))

@@ -4,7 +4,7 @@ import hashlib
 import os
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -214,9 +214,26 @@ def test_mixed_texts_get_a_span_per_language(spark):
 
 
 def test_two_short_spans_pay_for_one_switch():
-    model = language_spans.Model("k", ("de", "en", "fr"), (), np.zeros((1, 3)), {})
     scores = np.array([[0, -2, -8]] * 5 + [[-8, -2, 0]] * 5, float)
-    assert language_spans.Labeller(model).path(scores).tolist() == [0] * 5 + [2] * 5
+    assert language_spans.best_paths(scores, np.array([10])).tolist() == [0] * 5 + [2] * 5
+
+
+def test_paths_are_the_best_of_all_labellings():
+    rng = np.random.default_rng(5)
+    for _ in range(30):
+        lengths = rng.integers(0, 6, 7)
+        scores = -rng.integers(0, 20, (lengths.sum(), 3)).astype(float)
+        worth = lambda own, path: own[range(len(own)), path].sum() - language_spans.SWITCH * np.count_nonzero(np.diff(path))
+        paths = np.split(language_spans.best_paths(scores, lengths), np.cumsum(lengths)[:-1])
+        for own, path in zip(np.split(scores, np.cumsum(lengths)[:-1]), paths):
+            assert worth(own, path) == max(worth(own, np.array(p, int)) for p in product(range(3), repeat=len(own)))
+
+
+def test_number_signs_are_no_letters(spark):
+    # Made-up texts; the second has a letter beside its number signs.
+    model = language_spans.learn_model(spark.createDataFrame([(1, "ein x", "de")], "doc_id long, text string, lang string"))
+    got = by_id(language_spans.label_languages(table(spark, ["½ ² 10 Ⅷ", "½ x² 10"]), model))
+    assert [got[i].language.main for i in (0, 1)] == ["und", "de"]
 
 
 def test_reordered_items_are_found(spark):
