@@ -5,6 +5,9 @@
     python -m keelson audit --inputs DIR --root DIR --repo R --branch B [--tables T ...]
     python -m keelson refresh-and-audit --inputs DIR --root DIR [--repo R --branch B]
 
+Feeds and lookups are Parquet unless named with their format, as in
+``--formats yellow_trips=csv zone_lookup=json``.
+
 Prints the action counts or the audit rows.  Use ``spark-submit -m`` style
 launching on a cluster, where ``--root`` is a shared folder.
 """
@@ -33,11 +36,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--only", nargs="*", help="tables to refresh (default all)")
     parser.add_argument("--suites", default=audit.SUITES_DIR, help="folder of the branch's check suites")
     parser.add_argument("--job-id", help="id that ties the audit log's rows to a scheduler's run")
+    parser.add_argument("--formats", nargs="*", default=[], metavar="TABLE=FORMAT", help="inputs that aren't Parquet")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
     spark = build_session(args.master) if args.master else build_session()
-    layout = Layout(args.inputs, args.root, args.repo, args.branch)
+    layout = Layout(args.inputs, args.root, args.repo, args.branch, dict(f.split("=", 1) for f in args.formats))
     if args.command == "load":
         if args.table not in specs.SPECS:
             parser.error(f"unknown table {args.table}; one of {sorted(specs.SPECS)}")

@@ -159,6 +159,7 @@ def audit(
     suite_dir: str = SUITES_DIR,
     log: bool = True,
     publish: bool = True,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Validate, log and publish the chosen tables of a branch.
 
@@ -186,7 +187,7 @@ def audit(
         # Whatever its verdict, a table that has contents is published.
         if publish and path is not None:
             try:
-                publish_branch_table(spark, layout, verdict.table_name)
+                publish_branch_table(spark, layout, verdict.table_name, catalog)
             except Exception as exc:
                 verdict.publish_error = (str(exc).strip() or type(exc).__name__).splitlines()[0]
     rows = verdict_rows(verdicts, job_id, run_ts, layout.repo, layout.branch)
@@ -372,10 +373,12 @@ def audit_tables(
     job_id: str | None = None,
     run_ts: dt.datetime | None = None,
     root: str | None = None,
+    suite_dir: str = SUITES_DIR,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Audit the star tables as a branch holds them; one row per table."""
     layout = Layout(tables_dir, root or new_work_dir(spark, "audit"), repo, branch)
-    return audit(spark, layout, tables, job_id=job_id, run_ts=run_ts)
+    return audit(spark, layout, tables, job_id=job_id, run_ts=run_ts, suite_dir=suite_dir, catalog=catalog)
 
 
 def audit_log_append(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -396,8 +399,11 @@ def refresh_and_audit_branch(
     job_id: str | None = None,
     run_ts: dt.datetime | None = None,
     root: str | None = None,
+    suite_dir: str = SUITES_DIR,
+    catalog: str | None = None,
 ) -> DataFrame:
-    """Refresh the star into a branch, then audit its six tables.
+    """Refresh the star into a branch, then audit its six tables by the suites
+    in ``suite_dir`` and publish them in ``catalog``.
 
     With no repo the refresh writes production and nothing is audited.
     """
@@ -405,7 +411,7 @@ def refresh_and_audit_branch(
     run_refresh(spark, layout)
     if layout.is_production:
         return spark.createDataFrame([], LOG_SCHEMA)
-    return audit(spark, layout, "all", job_id=job_id, run_ts=run_ts)
+    return audit(spark, layout, "all", job_id=job_id, run_ts=run_ts, suite_dir=suite_dir, catalog=catalog)
 
 
 # DuckDB statements of the schema checks and suite results.  DuckDB type

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from keelson.functions.timefns import landing_lag_seconds, month_start
 from keelson.operators.dedup import dedup_by_key, first_by_rank, number_within_key
 from keelson.operators.union import union_by_name
 from keelson.session import new_work_dir
+from keelson.sources.files import read_files
 from keelson.sources.tables import read_feed, read_table, type_name
 
 KEY = specs.TRIP_KEY
@@ -44,6 +47,12 @@ def read_trip_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 READ_TRIP_FEED_SQL = f"SELECT {', '.join(specs.FEED_COLUMNS)} FROM yellow_trips"
 
 
+def import_trips(spark: SparkSession, deliveries: Iterable[tuple[str, str]]) -> DataFrame:
+    """The trips of several deliveries, each a path and the name of its format,
+    under the declared feed schema.  A value or column that doesn't fit fails."""
+    return union_by_name([read_files(spark, path, specs.FEED_SCHEMA, fmt) for path, fmt in deliveries])
+
+
 def union_trip_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All rows of both feeds, columns aligned by name in the yellow order."""
     return read_feeds(spark, tables_dir)

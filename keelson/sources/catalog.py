@@ -87,16 +87,19 @@ def snapshot_table(spark: SparkSession, layout: Layout, table: str, name: str) -
     return name
 
 
-def publish_branch_table(spark: SparkSession, layout: Layout, table: str) -> str:
+def publish_branch_table(spark: SparkSession, layout: Layout, table: str, catalog: str | None = None) -> str:
     """Register the branch's live table and publish a snapshot of it.
 
     The live name is ``<schema>_live.<table>`` and the snapshot
     ``<schema>.<table>``, with ``<schema>`` from :func:`branch_schema`.
-    Returns the snapshot's name.
+    Both are in ``catalog``, by default the session's current one.  Returns the
+    snapshot's name.
     """
     if layout.is_production:
         raise ValueError("only a branch is published")
     schema = branch_schema(layout.repo, layout.branch, namespace=layout.root or "")
+    if catalog:
+        schema = f"{catalog}.{schema}"
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(schema)}")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(schema + '_live')}")
     register_table(spark, layout, table, f"{schema}_live.{table}")

@@ -25,11 +25,15 @@ from __future__ import annotations
 import json
 import re
 import urllib.parse
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from keelson import specs
+from keelson.sources.files import read_files
+
 _VERSION = re.compile(r"^v(\d{6,})(?:-(.+))?$")
 _MARKER = "_SUCCESS"
 MANIFEST = "_manifest.json"
@@ -274,13 +278,16 @@ class Layout:
     writable store for production tables, branches and the audit log; a
     layout without one can only read (previews).
     ``repo``/``branch`` both given select a branch; both absent select
-    production.  A repo without a branch is rejected.
+    production.  A repo without a branch is rejected.  ``formats`` names the
+    format of feeds and lookups that aren't Parquet, as in ``{"yellow_trips":
+    "csv"}``; they lie in ``<table>.<format>`` and are read strictly.
     """
 
     inputs: str
     root: str | None = None
     repo: str | None = None
     branch: str | None = None
+    formats: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     def __post_init__(self) -> None:
         if (self.repo is None) != (self.branch is None):
@@ -338,7 +345,10 @@ class Layout:
         return read_version(spark, path)
 
     def read_input(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.input_path(name))
+        fmt = self.formats.get(name)
+        if fmt is None:
+            return spark.read.parquet(self.input_path(name))
+        return read_files(spark, f"{self.inputs.rstrip('/')}/{name}.{fmt}", specs.INPUT_SCHEMAS[name], fmt)
 
     def write(self, df: DataFrame, table: str, run_id: str | None = None) -> str:
         """Commit ``df`` as the new contents of ``table`` for this layout."""

@@ -59,6 +59,17 @@ FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 
 FEEDS = ["yellow_trips", "green_trips"]
 
+# Declared schemas of all inputs, for deliveries in formats without types.
+_INT, _TEXT = T.IntegerType(), T.StringType()
+INPUT_SCHEMAS = dict.fromkeys(FEEDS, FEED_SCHEMA) | {
+    "trip_mode_lookup": T.StructType().add("TripModeID", _TEXT).add("TripMode", _TEXT),
+    "payment_type_lookup": T.StructType().add("PaymentTypeID", _INT).add("PaymentDesc", _TEXT),
+    "rate_code_lookup": T.StructType().add("RateCodeID", _INT).add("RateCodeDesc", _TEXT),
+    "trip_type_lookup": T.StructType().add("TripTypeID", _INT).add("TripType", _TEXT),
+    "zone_lookup": T.StructType()
+    .add("LocationID", _INT).add("Borough", _TEXT).add("Zone", _TEXT).add("ServiceZone", _TEXT),
+}
+
 
 @dataclass(frozen=True)
 class TableSpec:
