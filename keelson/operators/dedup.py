@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 
 from keelson.session import shuffle_partitions
 
+_CHUNK = 4096  # copies of a row that one array numbers
+
 
 def orderable(dt: T.DataType) -> bool:
     """Whether Spark can sort values of this type (maps and variants cannot)."""
@@ -132,6 +134,19 @@ def number_within_key(df: DataFrame, keys: Sequence[str], name: str = "row_num")
     before = Window.partitionBy("__key").orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__key", "__p", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__o"))
     numbered = local.join(offsets, ["__key", "__p"])
-    first = (F.col("__o") + F.col("__s") + 1).cast("int")
-    last = (F.col("__o") + F.col("__s") + F.col("__c")).cast("int")
-    return numbered.select(*[F.col(f"`{c}`") for c in cols], F.explode(F.sequence(first, last)).alias(name))
+    before_row = F.col("__o") + F.col("__s")
+    copies = repeat_rows(numbered.withColumn("__before", before_row), "__c", "__copy")
+    return copies.select(*[F.col(f"`{c}`") for c in cols], (F.col("__before") + F.col("__copy") + 1).cast("int").alias(name))
+
+
+def repeat_rows(df: DataFrame, times: str, number: str) -> DataFrame:
+    """Every row as often as its column ``times`` says, numbered from 0 in
+    ``number``.  Zero or fewer times drop the row.
+
+    Rows multiply in two steps, so that no array is longer than ``_CHUNK`` or
+    the count's share of it.
+    """
+    last = F.col(times) - 1
+    chunks = df.where(F.col(times) > 0).withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(last / _CHUNK))))
+    start = F.col("__chunk") * _CHUNK
+    return chunks.withColumn(number, F.explode(F.sequence(start, F.least(start + _CHUNK - 1, last)))).drop("__chunk")

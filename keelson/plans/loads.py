@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -27,8 +28,10 @@ from keelson.session import new_work_dir
 from keelson.sources.store import (
     Layout, read_manifest, read_parts, read_text, read_version, write_partitions, write_text,
 )
+from keelson.sources.tables import read_table
 
 _COUNTS = "_actions.json"  # rows per action, beside a version's data
+MONTH_FOLDERS = 8  # a month with that many folders is written anew by its next load
 
 
 @dataclass
@@ -179,8 +182,9 @@ def _load_by_month(
     Every key contains the partition column, so a source row can only match
     target rows of its own month.  A month with a changed row is written anew.
     A month that only gains rows keeps its folders and gets one more, holding
-    the new rows.  All other months are carried over by reference.  A first
-    load from an unpartitioned table rewrites it once.
+    the new rows, until it has ``MONTH_FOLDERS`` of them and is put together
+    again.  All other months are carried over by reference.  A first load from
+    an unpartitioned table rewrites it once.
     """
     col = spec.partition_column
     if source is None:
@@ -213,8 +217,14 @@ def _load_by_month(
         else:
             rewritten = touched
             if spec.dedup:  # else a repeated source key must reach the upsert, which refuses it
+                # Read several times below, so its keys are made unique only once.
+                staged = new_work_dir(spark, "source")
+                source.write.parquet(staged)
+                source = read_table(spark, staged)
                 matches = _matches_by_month(read_parts(spark, manifest, touched), source, spec, null_safe)
+                folders = Counter(p["key"] for p in manifest["parts"])
                 rewritten = {month for month, (_, changed) in matches.items() if changed}
+                rewritten |= {month for month in touched if folders[month] >= MONTH_FOLDERS}
                 unchanged = sum(matched for month, (matched, _) in matches.items() if month not in rewritten)
             carried = [p for p in manifest["parts"] if p["key"] not in rewritten]
             grown = touched - rewritten
@@ -242,6 +252,15 @@ def _load_by_month(
     return _loaded(spark, spec.name, path, counts)
 
 
+def split_by_month(spark: SparkSession, layout: Layout, spec: specs.TableSpec, rows: DataFrame | None = None) -> str:
+    """Commit ``rows``, or the table as it is, as contents stored by month."""
+    if rows is None:
+        rows = current_target(spark, layout, spec.name)
+    months = sorted(_distinct_keys(rows, spec.partition_column), key=lambda k: (k is None, k or ""))
+    manifest, _ = write_partitions(rows, layout.location(spec.name), month_key(spec.partition_column), months, [])
+    return layout.write_manifest(spark, spec.name, manifest | {"partition_column": spec.partition_column})
+
+
 def _first_line(exc: BaseException) -> str:
     text = str(exc).strip()
     return text.splitlines()[0] if text else type(exc).__name__
