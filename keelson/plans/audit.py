@@ -194,6 +194,36 @@ def audit(
     return append_audit_log(spark, rows, layout.audit_log_path if log else None)
 
 
+_LOGGED = "array<struct<check_index: int, expectation_type: string, column_name: string, success: boolean>>"
+
+
+def check_history(log: DataFrame) -> DataFrame:
+    """How every check fared over the runs in an audit log.
+
+    A run counts for the checks it evaluated: one that couldn't read a table, or
+    found no suite for it, says nothing about that table's checks.
+    """
+    from pyspark.sql import functions as F
+
+    checks = log.where(F.col("status").isin("passed", "failed")).select(
+        "table_name", "run_ts", F.inline(F.from_json("result", _LOGGED))
+    )
+    passes = F.count_if("success")
+    return (
+        checks.where("check_index IS NOT NULL")  # the rest are publishing errors
+        .groupBy("table_name", "check_index")
+        .agg(
+            F.max_by("expectation_type", "run_ts").alias("expectation_type"),
+            F.max_by("column_name", "run_ts").alias("column_name"),
+            F.count("*").alias("runs"),
+            passes.alias("passes"),
+            (passes / F.count("*")).alias("pass_rate"),
+            F.min(F.when(~F.col("success"), F.col("run_ts"))).alias("first_failure"),
+            F.max_by("success", "run_ts").alias("latest_success"),
+        )
+    )
+
+
 # ------------------------------------------------------------- queries
 
 _CHECK_TABLES = ["trip_mode_dim", "payment_type_dim", "trip_type_dim", "zone_dim", "trip_fact"]

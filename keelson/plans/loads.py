@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -26,7 +26,7 @@ from keelson.operators.merge import ACTIONS, unmatched, upsert
 from keelson.operators.union import union_by_name
 from keelson.session import new_work_dir
 from keelson.sources.store import (
-    Layout, read_manifest, read_parts, read_text, read_version, write_partitions, write_text,
+    Layout, read_manifest, read_parts, read_text, read_version, stage_rows, write_partitions, write_text,
 )
 from keelson.sources.tables import read_table
 
@@ -37,7 +37,7 @@ MONTH_FOLDERS = 8  # a month with that many folders is written anew by its next
 @dataclass
 class LoadResult:
     table: str
-    status: str  # ok, failed or skipped
+    status: str  # ok, failed, rejected or skipped
     path: str | None = None
     counts: dict[str, int] = field(default_factory=dict)
     error: str | None = None
@@ -107,6 +107,7 @@ def load_table(
     null_safe: bool = False,
     source: DataFrame | None = None,
     key_rows: DataFrame | None = None,
+    accept: Callable[[DataFrame], bool] | None = None,
 ) -> LoadResult:
     """Upsert ``spec``'s source into its table and commit the result.
 
@@ -114,13 +115,22 @@ def load_table(
     was and is reported in the result instead of raised.  For a table with a
     ``partition_column``, ``key_rows`` may give rows (before any dedup) whose
     months cover the source, which is cheaper to scan than the source.
+
+    ``accept`` sees the table's new contents before any reader does, and decides
+    whether they are committed.
     """
     if spec.partition_column:
-        return _load_by_month(spark, layout, spec, run_id, null_safe, source, key_rows)
+        return _load_by_month(spark, layout, spec, run_id, null_safe, source, key_rows, accept)
     preview = merge_preview(spark, layout, spec, source=source, null_safe=null_safe)
     rows, obs = _count_actions(preview)
     try:
-        path = layout.write(rows, spec.name, run_id)
+        if accept is None:
+            path = layout.write(rows, spec.name, run_id)
+        else:
+            manifest = stage_rows(rows, layout.location(spec.name))
+            if not accept(read_parts(spark, manifest)):
+                return LoadResult(spec.name, "rejected")
+            path = layout.write_manifest(spark, spec.name, manifest, run_id)
     except Exception as exc:  # the load fails as a unit; the caller decides
         return LoadResult(spec.name, "failed", error=_first_line(exc))
     return _loaded(spark, spec.name, path, {k: int(v) for k, v in obs.get.items()})
@@ -176,6 +186,7 @@ def _load_by_month(
     null_safe: bool,
     source: DataFrame | None,
     key_rows: DataFrame | None,
+    accept: Callable[[DataFrame], bool] | None,
 ) -> LoadResult:
     """Upsert by month, writing only what the load changes.
 
@@ -242,6 +253,8 @@ def _load_by_month(
             carried,
             [F.count_if(F.col("__drop_action") == a).alias(a) for a in ACTIONS],
         )
+        if accept is not None and not accept(read_parts(spark, new_manifest)):
+            return LoadResult(spec.name, "rejected")
     except Exception as exc:
         return LoadResult(spec.name, "failed", error=_first_line(exc))
     new_manifest["partition_column"] = col

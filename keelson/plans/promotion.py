@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +10,7 @@ from keelson import specs
 from keelson.plans.audit import audit
 from keelson.plans.loads import run_refresh
 from keelson.session import new_work_dir
-from keelson.sources.store import Layout, read_manifest, read_version
+from keelson.sources.store import Layout, read_manifest, read_version, stage_rows
 
 
 def promote(spark: SparkSession, branch: Layout, statuses: Mapping[str, str], tables: Sequence[str]) -> bool:
@@ -39,11 +37,7 @@ def _shared(spark: SparkSession, path: str, location: str) -> dict:
     manifest = read_manifest(spark, path)
     if manifest is not None:
         return manifest
-    rows = read_version(spark, path)
-    folder = f"{location}/data/{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    n = spark.read.schema(rows.schema).parquet(folder).count()
-    return {"schema": json.loads(rows.schema.json()), "parts": [{"key": None, "path": folder, "rows": n}]}
+    return stage_rows(read_version(spark, path), location)
 
 
 def promote_branch(

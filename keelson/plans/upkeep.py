@@ -8,9 +8,6 @@ done again, and no trip counts twice.
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +17,7 @@ from keelson.operators.dedup import dedup_by_key
 from keelson.plans.feeds import read_feeds
 from keelson.plans.loads import load_table, split_by_month
 from keelson.session import new_work_dir
-from keelson.sources.store import Layout, current_version, read_manifest, read_version
+from keelson.sources.store import Layout, current_version, read_manifest, read_version, stage_rows
 
 REPORT = "daily_revenue"
 # Sums are decimals, so that taking a trip out again leaves no rounding error.
@@ -68,12 +65,8 @@ def update_daily_revenue(spark: SparkSession, layout: Layout) -> str:
             .agg(F.sum("trips").alias("trips"), F.sum("revenue").cast(_AMOUNT).alias("revenue"))
             .where("trips > 0")
         )
-    folder = f"{layout.location(REPORT)}/data/{uuid.uuid4().hex}"
-    report.write.parquet(folder)
-    part = {"key": None, "path": folder, "rows": spark.read.schema(report.schema).parquet(folder).count()}
     # One small file holds the report's place and the fact that it shows.
-    manifest = {"schema": json.loads(report.schema.json()), "parts": [part], "fact": fact}
-    return layout.write_manifest(spark, REPORT, manifest)
+    return layout.write_manifest(spark, REPORT, stage_rows(report, layout.location(REPORT)) | {"fact": fact})
 
 
 # Of several deliveries of a trip the last one counts.

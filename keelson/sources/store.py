@@ -25,6 +25,7 @@ from __future__ import annotations
 import json
 import re
 import urllib.parse
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -211,6 +212,15 @@ def write_manifest_version(
     return path
 
 
+def stage_rows(rows: DataFrame, location: str) -> dict:
+    """Write ``rows`` beside a table's versions and return their manifest.  No
+    reader sees them until that is committed."""
+    spark, folder = rows.sparkSession, f"{location}/data/{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    n = spark.read.schema(rows.schema).parquet(folder).count()
+    return {"schema": json.loads(rows.schema.json()), "parts": [{"key": None, "path": folder, "rows": n}]}
+
+
 PART_COLUMN = "__part"
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
@@ -231,8 +241,6 @@ def write_partitions(
     ``count_columns`` are extra named aggregate expressions observed during
     the same write.  Returns (manifest, observed metrics).
     """
-    import uuid
-
     from pyspark.sql import Observation
     from pyspark.sql import functions as F
 
