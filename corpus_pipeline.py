@@ -48,9 +48,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return found.where(F.size("_leaks") == 0).drop("_leaks")
 
 
-def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str, secret: bytes = b"change me") -> DataFrame:
     """All documents, with surrogates for personal data."""
-    return surrogates.replace_entities(docs, b"change me")
+    return surrogates.replace_entities(docs, secret)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,12 +67,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, secret: bytes = b"change me") -> DataFrame:
     """Apply all stages to the documents; each stage's result is stored before
-    the next one reads it, so a lost executor costs at most one stage."""
+    the next one reads it, so a lost executor costs at most one stage.
+
+    Who knows ``secret`` can test guesses at replaced names and numbers: pass
+    your own."""
     docs = read_table(spark, f"{sf_dir}/documents.parquet")
     folder = new_work_dir(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        own = {"secret": secret} if stage is replace_personal_data else {}
+        stage(spark, docs, sf_dir, **own).write.parquet(f"{folder}/{name}")
         docs = read_table(spark, f"{folder}/{name}")
     return docs

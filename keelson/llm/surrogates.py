@@ -18,15 +18,21 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.columns import unused
 from keelson.session import new_work_dir
 from keelson.sources.tables import read_table
 
 # Titles that announce a person, by the gender they tell; "" tells none.
 TITLES = {
-    "m": ("Mr", "Herr", "Monsieur", "Señor", "Господин"),
-    "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа"),
-    "": ("Dr", "Prof", "Доктор"),
+    "m": ("Mr", "Mister", "Herr", "Herrn", "Monsieur", "M.", "Señor", "Sr", "Господин"),
+    "f": (
+        "Mrs", "Ms", "Miss", "Frau", "Fräulein", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Sra", "Señorita",
+        "Srta", "Госпожа",
+    ),
+    "": ("Dr", "Dra", "Prof", "Professor", "Доктор"),
 }
+# Words in lower case that may stand before a surname.
+PARTICLES = "von|van|de|del|di|da|du|la|le|zu|ten|ter"
 # First names that surrogates use, by script and gender.
 FIRST_NAMES = {
     ("latin", "m"): ("Adam", "Bruno", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Victor"),
@@ -41,8 +47,13 @@ SYLLABLES = {
     "cyrillic": ("бар", "вел", "гор", "дан", "кол", "лин", "мор", "нес", "пав", "рос", "сел", "тор"),
 }
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
-_TITLE = "|".join(sorted(_GENDER, key=len, reverse=True))
-_NAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][^\W\d_]+"
+_TITLE = "|".join(re.escape(t) for t in sorted(_GENDER, key=len, reverse=True))
+_CAPITAL = "[A-ZÀ-ÖØ-ÞА-ЯЁ]"
+# Hyphens and apostrophes join the parts of a name, but for an English "'s".
+_NAME = rf"{_CAPITAL}(?:[^\W\d_]|(?:-|['’](?!s\b))(?=[^\W\d_]))+"
+_PARTICLE = rf"(?:(?:{PARTICLES}) (?:(?:der|den|la|las|los) )?)?"
+_PERSON = rf"(?:(?:{_NAME}|{_CAPITAL}\.?) ){{0,3}}{_PARTICLE}{_NAME}"
+_NAME_PART = re.compile(rf"{_NAME}|{_CAPITAL}\b\.?")
 _CAPITALISED = re.compile(rf"\b{_NAME}\b")
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Card numbers in groups of four, or of 4, 6 and the rest.  Those that begin with
@@ -85,7 +96,7 @@ ENTITY = re.compile(
     r"|[0-9]{2}(?P<dmy>[./-])[0-9]{2}(?P=dmy)[12][0-9]{3})(?![\w-]|[./][0-9]))"
     rf"|(?P<phone>(?<![\w+])(?:{_ABROAD}|(?<![0-9][.,/-])(?:{_NATIONAL})(?!\w|[.,/-][0-9])))"
     r"|(?P<groups>(?<![\w+])(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-][0-9]{2,4}){2,4}(?![\w-])))"
-    rf"|\b(?P<title>{_TITLE})\.? (?:(?P<given>{_NAME}) )?(?P<surname>{_NAME})"
+    rf"|\b(?P<title>(?:{_TITLE})\.?(?: (?:(?:{_TITLE})\b\.?|med\.|jur\.|phil\.))*) (?P<person>{_PERSON})"
 )
 # Texts without any of these hold no entity and are never sent to Python.
 # The look-ahead at a title's first letter spares the others the comparison.
@@ -102,13 +113,14 @@ def _marked(text: str) -> Iterator[tuple[int, int, str, str]]:
     """
     for m in ENTITY.finditer(text):
         kind = m.lastgroup
-        if kind == "surname":
-            gender = _GENDER[m["title"]]
-            for part in ("given", "surname"):
-                if m[part]:
-                    script = "cyrillic" if m[part][0] >= "А" else "latin"
-                    told = f":{gender}" if part == "given" else ""
-                    yield (*m.span(part), f"{part}:{script}{told}", m[part])
+        if kind == "person":
+            titles = [_GENDER.get(t) or _GENDER.get(t.strip(".")) for t in m["title"].split()]
+            gender = next(filter(None, titles), "")
+            parts = list(_NAME_PART.finditer(text, *m.span("person")))
+            for part in parts:
+                script = "cyrillic" if part[0][0] >= "А" else "latin"
+                told = f"surname:{script}" if part is parts[-1] else f"given:{script}:{gender}"
+                yield (*part.span(), told, part[0].lower().rstrip("."))
         elif kind == "card":
             digits = _digits(m[0])
             # Longer numbers without a valid checksum are mostly ids.
@@ -126,19 +138,25 @@ def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """Start, end, kind and canonical value of each entity, in order.
 
     Once a text has a person with a title, the same given name or surname counts
-    everywhere in it.  If two persons share the word, it means the first.
+    everywhere in it, also one half of a double name.  If two persons share the
+    word, it means the first.
     """
     found = list(_marked(text))
     names: dict[str, tuple[str, str]] = {}
     for _, _, kind, value in found:
         if kind.startswith(("given:", "surname:")):
-            names.setdefault(value.lower(), (kind, value))
+            for word in (value, *value.split("-")):
+                names.setdefault(word, (kind, value))
     at = 0
     for entity in [*found, None]:
         if names:
             for m in _CAPITALISED.finditer(text, at, entity[0] if entity else len(text)):
                 if known := names.get(m[0].lower()):
                     yield (*m.span(), *known)
+                elif "-" in m[0]:
+                    for half in re.finditer("[^-]+", m[0]):
+                        if known := names.get(half[0].lower()):
+                            yield (m.start() + half.start(), m.start() + half.end(), *known)
         if entity:
             yield entity
             at = entity[1]
@@ -207,9 +225,18 @@ def dress(found: str, kind: str, surrogate: str) -> str:
         # A text may leave the country code out or put zeros before it.
         digits = iter(shown[: max(0, len(shown) - len(new))] + new[-len(shown) :])
         return re.sub(r"\(0\)|[0-9]", lambda m: m[0] if m[0] == "(0)" else next(digits), found)
+    if kind.startswith("given:") and len(found.rstrip(".")) == 1:
+        # An initial stays one, but never the same.
+        return next(c for c in surrogate.upper() if c.isalpha() and c != found[0]) + found[1:]
     return surrogate.upper() if found.isupper() and len(found) > 1 else surrogate
 
 
+def person(kind: str) -> str:
+    """The kind without the gender that a title told: one name is one person,
+    whatever the title."""
+    return ":".join(kind.split(":")[:2])
+
+
 def _mentioned(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: sorted({(kind, value) for _, _, kind, value in entities(t)}))
 
@@ -217,10 +244,10 @@ def _mentioned(texts: pd.Series) -> pd.Series:
 def _replaced(texts: pd.Series, known: pd.Series) -> pd.Series:
     out = []
     for text, own in zip(texts, known):
-        surrogate = {(e["kind"], e["value"]): e["surrogate"] for e in own} if own is not None else {}
+        surrogate = {(person(e["kind"]), e["value"]): e["surrogate"] for e in own} if own is not None else {}
         parts, at = [], 0
         for start, end, kind, value in entities(text):
-            parts += [text[at:start], dress(text[start:end], kind, surrogate[kind, value])]
+            parts += [text[at:start], dress(text[start:end], kind, surrogate[person(kind), value])]
             at = end
         out.append("".join([*parts, text[at:]]))
     return pd.Series(out, dtype=object)
@@ -229,6 +256,8 @@ def _replaced(texts: pd.Series, known: pd.Series) -> pd.Series:
 def assign_surrogates(found: DataFrame, secret: bytes, folder: str) -> DataFrame:
     """``kind``, ``value`` and ``surrogate`` for every distinct entity in ``found``.
 
+    A given name under titles of both genders, or of none, gets one that tells none.
+
     Each round draws for the entities that have none.  A draw counts unless it
     is a real entity, was given out before, or another entity drew the same.
     """
@@ -245,45 +274,60 @@ def assign_surrogates(found: DataFrame, secret: bytes, folder: str) -> DataFrame
 
         return surrogate("kind", "value")
 
-    real = keep(found.select("kind", "value").distinct(), "entities")
-    open_, taken, given, attempt = real, real.select("kind", F.col("value").alias("surrogate")), None, 0
+    # What must differ: all given names of a script, say, whatever their gender.
+    group, told = F.substring_index("kind", ":", 2), F.get(F.split("kind", ":"), F.lit(2))
+    named = found.groupBy(group.alias("group"), "value").agg(F.array_remove(F.collect_set(told), "").alias("told"))
+    gender = F.when(F.size("told") == 1, F.get("told", F.lit(0))).otherwise("")
+    kind = F.when(F.col("group").startswith("given:"), F.concat("group", F.lit(":"), gender)).otherwise(F.col("group"))
+    real = keep(named.select("group", "value", kind.alias("kind")), "entities")
+    open_, taken, given, attempt = real, real.select("group", F.lower("value").alias("drawn")), None, 0
     while not open_.isEmpty():
         new = keep(
             open_.withColumn("surrogate", drawn(attempt))
-            .join(taken, ["kind", "surrogate"], "left_anti")
-            .groupBy("kind", "surrogate")
-            .agg(F.min("value").alias("value")),
+            .withColumn("drawn", F.lower("surrogate"))
+            .join(taken, ["group", "drawn"], "left_anti")
+            .groupBy("group", "drawn")
+            .agg(F.min(F.struct("value", "kind", "surrogate")).alias("first"))
+            .select("group", "drawn", "first.*"),
             f"round-{attempt}",
         )
         given = new if given is None else given.unionByName(new)
-        taken = taken.unionByName(new.select("kind", "surrogate"))
-        open_ = keep(open_.join(new, ["kind", "value"], "left_anti"), f"open-{attempt}")
+        taken = taken.unionByName(new.select("group", "drawn"))
+        open_ = keep(open_.join(new, ["group", "value"], "left_anti"), f"open-{attempt}")
         attempt += 1
-    return given if given is not None else real.withColumn("surrogate", F.lit(""))
+    given = given if given is not None else real.withColumn("surrogate", F.lit(""))
+    return given.select("kind", "value", "surrogate")
 
 
-def replace_entities(docs: DataFrame, secret: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
+def replace_entities(docs: DataFrame, secret: bytes, text: str = "text") -> DataFrame:
     """``docs`` with every entity in ``text`` replaced; all else, nulls and row
     order aside, stays as it is.
 
-    ``key`` ties texts to their entities; rows may share a key or have none.
     Only texts that can hold an entity leave the JVM or move between machines.
+    Texts meet their entities by a hash of the text, so rows need no key, and
+    copies of one text share a single list.
     """
-    folder = new_work_dir(docs.sparkSession, "surrogates")
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "surrogates")
     may_hold = F.coalesce(F.col(text).rlike(HINT), F.lit(False))
     some = docs.where(may_hold)
     mentioned = F.pandas_udf(_mentioned, "array<struct<kind:string,value:string>>")
-    mentions = some.select(F.col(key).alias("_key"), F.inline(mentioned(text)))
+    mentions = some.select(F.xxhash64(text).alias("text"), F.inline(mentioned(text))).distinct()
     mentions.write.parquet(f"{folder}/mentions")
-    mentions = docs.sparkSession.read.schema(mentions.schema).parquet(f"{folder}/mentions")
+    mentions = spark.read.schema(mentions.schema).parquet(f"{folder}/mentions")
+    group = F.substring_index("kind", ":", 2)
+    given = assign_surrogates(mentions, secret, folder).withColumn("kind", group)
+    own, hashed = unused(docs, "entities"), unused(docs, "text_hash")
     known = (
-        mentions.distinct()
-        .join(assign_surrogates(mentions, secret, folder), ["kind", "value"])
-        .groupBy("_key")
-        .agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("_known"))
+        mentions.select("text", group.alias("kind"), "value").distinct()
+        .join(given, ["kind", "value"])
+        .groupBy(F.col("text").alias(hashed))
+        .agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias(own))
     )
-    done = some.join(known, some[key].eqNullSafe(known["_key"]), "left")
-    done = done.withColumn(text, F.pandas_udf(_replaced, "string")(text, "_known"))
+    # Stored, so that the join can split a text that many rows repeat.
+    known.write.parquet(f"{folder}/known")
+    known = spark.read.schema(known.schema).parquet(f"{folder}/known")
+    done = some.withColumn(hashed, F.xxhash64(text)).join(known, hashed, "left")
+    done = done.withColumn(text, F.pandas_udf(_replaced, "string")(text, own))
     return docs.where(~may_hold).unionByName(done.select(*docs.columns))
 
 

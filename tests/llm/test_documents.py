@@ -77,7 +77,7 @@ def test_surrogates_keep_form_and_stay_apart(spark):
     docs = table(spark, texts).withColumnRenamed("doc_id", "id").unionByName(
         table(spark, [texts[0]], first=0).withColumnRenamed("doc_id", "id")
     )
-    rows = surrogates.replace_entities(docs, b"k", key="id").collect()
+    rows = surrogates.replace_entities(docs, b"k").collect()
     got = {r.id: r.text for r in rows}
     assert len(rows) == 9 and [got[2], got[3], got[4]] == [None, "", texts[4]]
     numbers = re.findall(r"\+1 [(]?(\d{3})[)]? 555[- ](\d{4})", got[0])
@@ -138,6 +138,36 @@ def test_names_without_a_title_get_the_same_surrogate(spark):
     assert not list(surrogates.entities("Berg said nothing"))
 
 
+# Made-up names in many forms, each with all parts that must not survive.
+NAMES = {
+    "Prof. Dr. Jonas Berg called": "Jonas Berg", "Mr Jean-Luc Picard, Jean and Luc": "Jean Luc Picard",
+    "Mr J. Berg": "J. Berg", "Mr O'Brien's car": "O'Brien Brien", "an Herrn Berg": "Berg", "Mme Weiß": "Weiß",
+    "la Sra. García Lorca": "García Lorca", "M. Dupont": "Dupont", "Frau Dr. med. Ida von der Heide": "Ida Heide",
+    "Mr Jonas K. Berg": "Jonas K. Berg", "Ms Ida Maria Weiß-Berg, Weiß": "Ida Maria Weiß Berg", "Mrs D’Angelo": "Angelo",
+    "Господин Иван Петров": "Иван Петров", "Frau Berg, Berg-Projekt": "Berg",
+}
+
+
+def test_no_part_of_a_titled_name_survives(spark):
+    for row in surrogates.replace_entities(table(spark, list(NAMES)), b"k").collect():
+        text, parts = list(NAMES.items())[row.doc_id]
+        assert not any(re.search(rf"\b{re.escape(part)}", row.text) for part in parts.split()), (text, row.text)
+        assert row.text.split()[0] == text.split()[0]
+
+
+def test_one_person_has_one_surrogate_whatever_the_title_or_case(spark):
+    # Made-up people; the helper columns' names are taken as well.
+    texts = ["Dr Jonas Berg", "Mr Jonas Berg", "Mr JONAS BERG", "Herr Berg", "Ms Andrea Berg", "Mr Andrea Berg"]
+    docs = table(spark, texts).selectExpr("*", "1 AS Entities", "2 AS text_hash", "3 AS _known")
+    got = by_id(surrogates.replace_entities(docs, b"k"))
+    first = got[1].text.split()[1:]
+    assert first[0] in surrogates.FIRST_NAMES["latin", "m"]
+    assert got[0].text.split()[1:] == first and got[2].text.split()[1:] == [x.upper() for x in first]
+    assert got[3].text == f"Herr {first[1]}"
+    assert got[4].text.split()[1:] == got[5].text.split()[1:]
+    assert {(r.Entities, r.text_hash, r._known) for r in got.values()} == {(1, 2, 3)}
+
+
 def test_colliding_surrogates_are_drawn_again(spark, work_dir):
     people = [("given:latin:m", f"Name{i}") for i in range(40)]
     found = spark.createDataFrame([*people, *people, ("given:latin:m", "Adam")], "kind string, value string")
