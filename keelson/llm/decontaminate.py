@@ -4,6 +4,10 @@ Greedy string tiling: documents and items that share a seed (a run of five
 words) are compared by repeatedly marking their longest common run of words
 that are still unmarked.  The share of an item's words that end up marked says
 how much of it the document gives away, whatever the order of the parts.
+
+Spark joins the hashed seeds of documents and items; only pairs that share
+enough of them are tiled.  A bitmap of the items' seeds, of one size for any
+benchmark, keeps nearly all other seeds of the documents out of that join.
 """
 
 from __future__ import annotations
@@ -11,36 +15,67 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.columns import unused
+from keelson.session import new_work_dir
 from keelson.sources.tables import read_table
 
 SEED_WORDS = 5
 COVERAGE = 0.5
-BLOCK_BYTES = 32 * 1024 * 1024
 FOUND = "array<struct<item_id:bigint,coverage:double,n_tiles:int>>"
-_WORD = re.compile(r"\w+")
+_BITS = 26  # the bitmap takes 8 MB
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+# Scripts that put no blanks between words: Thai, Lao, Burmese, Khmer, kana and
+# Chinese characters.  Each of their characters is a word of its own.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+_WORD = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]|\n")
 
 
-def words(text: str | None) -> list[str]:
-    return _WORD.findall(text.lower()) if text else []
+class _WordIds(dict):
+    """A number for every word, the same on all machines; 0 for a line's end."""
 
+    def __missing__(self, word: str) -> int:
+        if len(self) > 1_000_000:
+            self.clear()
+        self[word] = own = 0 if word == "\n" else xxhash.xxh64_intdigest(word) | 1
+        return own
+
+
+_IDS = _WordIds()
 
-def _rolling(ids: np.ndarray) -> np.ndarray:
-    """Karp-Rabin hash of every run of ``SEED_WORDS`` word ids."""
-    n = len(ids) - SEED_WORDS + 1
-    if n <= 0:
-        return np.empty(0, np.uint64)
-    out = np.zeros(n, np.uint64)
-    for k in range(SEED_WORDS):
-        out = out * _BASE + ids[k : k + n].astype(np.uint64)
-    return out
+
+def word_ids(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a text as numbers, and how many words each line has."""
+    found = _WORD.findall(text.lower()) if text else []
+    ids = np.fromiter(map(_IDS.__getitem__, found), np.uint64, len(found))
+    ends = np.flatnonzero(ids == 0)
+    return ids[ids != 0], np.diff(np.concatenate([[-1], ends, [len(ids)]])) - 1
+
+
+def _runs(ids: np.ndarray, n: int) -> np.ndarray:
+    """Karp-Rabin hash of every run of ``n`` words."""
+    out = np.full(max(len(ids) - n + 1, 0), n, np.uint64)
+    for k in range(n):
+        out = out * _BASE + ids[k : k + len(out)]
+    return out ^ (out >> np.uint64(31))
+
+
+def seeds(text: str | None) -> np.ndarray:
+    """Distinct hashes of all runs of five words, and of whole lines with fewer."""
+    ids, lines = word_ids(text)
+    starts, found = np.cumsum(lines) - lines, [_runs(ids, SEED_WORDS)]
+    for n in range(1, SEED_WORDS):
+        short = starts[lines == n]
+        if len(short):
+            found.append(_runs(ids, n)[short])
+    return np.unique(np.concatenate(found)).view(np.int64)
 
 
 def tile(item: np.ndarray, doc: np.ndarray, at_item: np.ndarray, at_doc: np.ndarray) -> tuple[int, int]:
@@ -79,75 +114,72 @@ def tile(item: np.ndarray, doc: np.ndarray, at_item: np.ndarray, at_doc: np.ndar
     return covered, tiles
 
 
-class Items:
-    """A block of benchmark items, indexed by seed."""
-
-    def __init__(self, items: tuple[tuple[int, str], ...]):
-        self.vocabulary: dict[str, int] = {}
-        self.ids = [i for i, _ in items]
-        self.words = [
-            np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(t)], np.int64)
-            for _, t in items
-        ]
-        seeds = [_rolling(w) for w in self.words]
-        owner = np.repeat(np.arange(len(items)), [len(s) for s in seeds])
-        place = np.concatenate([np.arange(len(s)) for s in seeds] or [np.empty(0, int)])
-        seed = np.concatenate(seeds or [np.empty(0, np.uint64)])
-        order = np.argsort(seed, kind="stable")
-        self.seed, self.owner, self.place = seed[order], owner[order], place[order]
-
-    def find(self, text: str | None, coverage: float) -> Iterator[tuple[int, float, int]]:
-        known = self.vocabulary.get
-        doc = np.array([known(w, 0) for w in words(text)], np.int64)
-        inside = np.convolve(doc > 0, np.ones(SEED_WORDS, int), "valid") if len(doc) >= SEED_WORDS else np.empty(0)
-        at = np.flatnonzero(inside == SEED_WORDS)
-        if not len(at):
-            return
-        hashes = _rolling(doc)[at]
-        low, high = np.searchsorted(self.seed, hashes, "left"), np.searchsorted(self.seed, hashes, "right")
-        n = high - low
-        at_doc = np.repeat(at, n)
-        hit = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        owners, at_item = self.owner[hit], self.place[hit]
-        order = np.argsort(owners, kind="stable")
-        owners, at_item, at_doc = owners[order], at_item[order], at_doc[order]
-        for part in np.split(np.arange(len(owners)), np.flatnonzero(np.diff(owners)) + 1):
-            if not len(part):
-                continue
-            item = self.words[owners[part[0]]]
-            # Tiles lie within the seeds' words, so these bound the coverage.
-            reach = np.zeros(len(item) + 1, int)
-            starts = np.unique(at_item[part])
-            np.add.at(reach, starts, 1)
-            np.add.at(reach, starts + SEED_WORDS, -1)
-            if (np.cumsum(reach[:-1]) > 0).sum() < coverage * len(item):
-                continue
-            covered, tiles = tile(item, doc, at_item[part], at_doc[part])
-            if covered >= coverage * len(item):
-                yield self.ids[owners[part[0]]], covered / len(item), tiles
-
-
-@lru_cache(maxsize=1)
-def _indexed(items: tuple[tuple[int, str], ...]) -> Items:
-    return Items(items)
-
-
-def _blocks(items: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
-    """The items in blocks of bounded size, the only part that leaves Spark."""
-    size = items.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = -(-size // BLOCK_BYTES)
-    for k in range(n):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k)
-        yield tuple((r.item_id, r.text) for r in part.select("item_id", "text").collect())
+def cover(item: np.ndarray, doc: np.ndarray) -> tuple[int, int]:
+    """Words of ``item`` that its greedy tiles in ``doc`` cover, and their number."""
+    own, other = _runs(item, SEED_WORDS), _runs(doc, SEED_WORDS)
+    order = np.argsort(other, kind="stable")
+    low, high = (np.searchsorted(other[order], own, side) for side in ("left", "right"))
+    n = high - low
+    if not n.sum():
+        return 0, 0
+    hit = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return tile(item, doc, np.repeat(np.arange(len(own)), n), order[hit])
+
+
+def _tiled(items: pd.Series, texts: pd.Series) -> pd.DataFrame:
+    out = []
+    for item, text in zip(items, texts):
+        own, _ = word_ids(item)
+        # A shorter item has no seed but itself, so that the join found it whole.
+        covered, tiles = cover(own, word_ids(text)[0]) if len(own) >= SEED_WORDS else (len(own), 1)
+        out.append((covered / len(own), tiles))
+    return pd.DataFrame(out, columns=["coverage", "n_tiles"])
+
+
+def _item_seeds(items: DataFrame) -> DataFrame:
+    """``item`` and ``seed`` of every item; one under five words is a single seed."""
+
+    @F.pandas_udf("struct<n_words:int,seeds:array<bigint>>")
+    def hashed(texts: pd.Series) -> pd.DataFrame:
+        ids = [word_ids(t)[0] for t in texts]
+        found = [np.unique(_runs(own, min(len(own), SEED_WORDS))).view(np.int64) if len(own) else [] for own in ids]
+        return pd.DataFrame({"n_words": [len(own) for own in ids], "seeds": found})
+
+    return items.withColumn("own", hashed("text")).select("item", "own.n_words", F.explode("own.seeds").alias("seed"))
+
+
+def _bitmap(item_seeds: DataFrame) -> np.ndarray:
+    """A bit for every value that the lowest bits of an item's seed take."""
+    place = F.col("seed").bitwiseAND(F.lit((1 << _BITS) - 1)) + 1
+    parts = item_seeds.groupBy(F.bitmap_bucket_number(place).alias("k")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    out = np.zeros(1 << _BITS - 3, np.uint8)
+    for row in parts.toLocalIterator():
+        at = (row.k - 1) * len(row.bits)
+        out[at : at + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return out
+
 
+def _doc_seeds(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
+    """``doc`` and those of its seeds that an item may have."""
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
-def _searcher(block: tuple[tuple[int, str], ...], coverage: float):
-    @F.pandas_udf(FOUND)
-    def search(texts: pd.Series) -> pd.Series:
-        index = _indexed(block)
-        return pd.Series([list(index.find(t, coverage)) for t in texts], dtype=object)
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
+        for batch in batches:
+            docs, found = [], []
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own = seeds(text.as_py())
+                place = own & ((1 << _BITS) - 1)
+                own = own[bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1]
+                docs += [doc] * len(own)
+                found.append(own)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs, pa.binary()), pa.array(np.concatenate([*found, np.empty(0, np.int64)]))], ["doc", "seed"]
+            )
 
-    return search
+    return texts.mapInArrow(find, "doc binary, seed bigint")
 
 
 def leaked_items(
@@ -156,14 +188,38 @@ def leaked_items(
     """``docs`` with an array ``into``: the items of which it holds at least ``coverage``,
     with the share covered and the number of tiles.
 
-    Words are compared in lower case without punctuation.  Items of fewer than
-    five words cannot be told from chance and are never found.  Null and empty
-    texts hold nothing; without items every array is empty.  The documents are
-    read once per block of items.
+    Words are compared in lower case without punctuation.  An item of fewer than
+    five words could stand in a text by chance, so it is found only where it makes
+    up a whole line.  Null and empty texts and items hold nothing; without items
+    every array is empty.  Repeated rows stay repeated, and ``into`` replaces a
+    column of that name.
     """
-    items = items.select(F.col("item_id").cast("long"), "text").where("text is not null")
-    found = [_searcher(block, coverage)(text) for block in _blocks(items)]
-    return docs.withColumn(into, F.flatten(F.array(*found)) if found else F.array().cast(FOUND))
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "leaks")
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    items = items.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
+    items = keep(items.withColumn("item", F.monotonically_increasing_id()), "items")
+    item_seeds = keep(_item_seeds(items), "item-seeds")
+    digest = F.unhex(F.md5(F.col(text)))
+    texts = docs.where(F.length(text) > 0).select(digest.alias("doc"), F.col(text).alias("body"))
+    found = keep(_doc_seeds(texts, _bitmap(item_seeds)), "seeds").distinct()
+    # Tiles lie within the words of shared seeds, so these bound the coverage.
+    enough = F.count("*") * SEED_WORDS >= F.lit(coverage) * F.first("n_words")
+    pairs = found.join(item_seeds, "seed").groupBy("doc", "item").agg(enough.alias("enough")).where("enough")
+    pairs = keep(pairs.select("doc", "item"), "pairs").join(items, "item")
+    tiled = F.pandas_udf(_tiled, "struct<coverage:double,n_tiles:int>")
+    compared = texts.join(pairs, "doc").dropDuplicates(["doc", "item"]).select("doc", "item_id", tiled("text", "body").alias("t"))
+    leaks = F.sort_array(F.collect_list(F.struct("item_id", "t.coverage", "t.n_tiles")))
+    own, key = unused(docs, "found"), unused(docs, "digest")
+    known = keep(
+        compared.where(F.col("t.coverage") >= coverage).groupBy(F.col("doc").alias(key)).agg(leaks.alias(own)), "found"
+    )
+    others = [F.col(f"`{c}`") for c in docs.columns if c.lower() != into.lower()]
+    joined = docs.withColumn(key, digest).join(known, key, "left")
+    return joined.select(*others, F.coalesce(own, F.array().cast(FOUND)).alias(into))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

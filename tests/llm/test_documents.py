@@ -273,10 +273,52 @@ def test_reordered_items_are_found(spark):
     texts = [moved, " ".join(item[:9]) + " other words", None, "", " ".join(item).upper(), "too short"]
     got = by_id(decontaminate.leaked_items(table(spark, texts), items))
     assert [(x.item_id, x.coverage, x.n_tiles) for x in got[0].leaks] == [(7, 1.0, 2)]
-    assert [len(got[i].leaks) for i in range(1, 6)] == [0, 0, 0, 1, 0]
+    assert [len(got[i].leaks) for i in range(1, 6)] == [0, 0, 0, 1, 1]
     assert by_id(decontaminate.leaked_items(table(spark, texts), items.limit(0)))[0].leaks == []
 
 
+def plainly_tiled(item, doc):
+    """Mark the longest common run of unmarked words until none has five."""
+    a, b, tiles = [True] * len(item), [True] * len(doc), 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(doc)):
+                n = 0
+                while i + n < len(item) and j + n < len(doc) and a[i + n] and b[j + n] and item[i + n] == doc[j + n]:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best
+        if n < 5:
+            return a.count(False) / len(item), tiles
+        a[-i : n - i], b[-j : n - j], tiles = [False] * n, [False] * n, tiles + 1
+
+
+def test_leaks_equal_a_plain_tiling_of_all_pairs(spark):
+    rng = np.random.default_rng(8)
+    say = lambda n: [f"w{k}" for k in rng.integers(0, 12, n)]
+    items = [say(n) for n in (5, 9, 14, 20, 20, 30)]
+    texts = [say(25) for _ in range(6)]
+    for own in items * 4:
+        cut = rng.integers(1, len(own))
+        texts.append(say(4) + own[cut:] + say(2) + own[: cut - rng.integers(0, 2)] + say(3))
+    table_of_items = spark.createDataFrame([(i, " ".join(own)) for i, own in enumerate(items)], "item_id int, text string")
+    docs = table(spark, [" ".join(own) for own in texts]).selectExpr("*", "1 AS FOUND", "2 AS digest", "3 AS item")
+    got = {r.doc_id: {(x.item_id, round(x.coverage, 9), x.n_tiles) for x in r.leaks} for r in decontaminate.leaked_items(docs, table_of_items).collect()}
+    for k, doc in enumerate(texts):
+        plain = {(i, *plainly_tiled(own, doc)) for i, own in enumerate(items)}
+        assert got[k] == {(i, round(c, 9), n) for i, c, n in plain if c >= 0.5}
+    assert any(n > 1 for found in got.values() for *_, n in found)
+
+
+def test_short_items_and_scripts_without_blanks(spark):
+    # Made-up questions; the fourth text holds a short item by chance.
+    items = spark.createDataFrame([(1, "水的沸点是多少度？"), (2, "Name the capital."), (3, "..."), (3, "")], "item_id int, text string")
+    texts = ["问：水的沸点是多少度 答", "a\n name THE capital \nb", "水", "name the capital of France", "...", "Name the capital."]
+    got = by_id(decontaminate.leaked_items(table(spark, texts), items))
+    assert [[x.item_id for x in got[i].leaks] for i in range(6)] == [[1], [2], [], [], [], [2]]
+
+
 def test_shards_are_even_and_repeatable(spark, work_dir):
     docs = table(spark, ODD * 20)
     runs = []
