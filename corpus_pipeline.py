@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm import decontaminate, near_dup, piece_codec, surrogates, toxicity
+from keelson.llm.columns import unused
 from keelson.session import new_work_dir
 from keelson.sources.tables import read_table
 
@@ -19,7 +20,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below one half."""
     labels = read_table(spark, f"{sf_dir}/labels.parquet", ["doc_id", "toxic"])
     lexicon = toxicity.learn_lexicon(toxicity.labelled_texts(docs, labels))
-    return toxicity.score_texts(docs, lexicon, into="_score").where("_score < 0.5").drop("_score")
+    score = unused(docs, "score")
+    return toxicity.score_texts(docs, lexicon, into=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,24 +30,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Ids may repeat or be null, so rows get a key of their own.  It is stored,
     as a second reading could number them differently.
     """
-    folder = new_work_dir(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    folder, row = new_work_dir(spark, "numbered"), unused(docs, "row")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
     rows = read_table(spark, f"{folder}/rows")
-    groups = near_dup.near_duplicates(rows.select("_row", "text"), key="_row")
+    groups = near_dup.near_duplicates(rows.select(row, "text"), key=row)
     kept = (
-        rows.select("_row", "doc_id")
-        .join(groups, "_row")
+        rows.select(row, "doc_id")
+        .join(groups, row)
         .groupBy("component_id")
-        .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("least"))
+        .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", F.col(row))).alias("least"))
     )
-    return rows.join(kept.select("least._row"), "_row", "left_semi").select(*docs.columns)
+    return rows.join(kept.select(F.col("least")[row].alias(row)), row, "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that give no benchmark item away."""
     items = read_table(spark, f"{sf_dir}/benchmark.parquet")
-    found = decontaminate.leaked_items(docs, items, into="_leaks")
-    return found.where(F.size("_leaks") == 0).drop("_leaks")
+    leaks = unused(docs, "leaks")
+    return decontaminate.leaked_items(docs, items, into=leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str, secret: bytes = b"change me") -> DataFrame:
@@ -68,7 +70,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, secret: bytes = b"change me") -> DataFrame:
-    """Apply all stages to the documents; each stage's result is stored before
+    """Apply all stages to the documents.
+
+    Rows without a text or with an empty one pass every stage as they are.
+    Repeated texts are near-duplicates, so one row of them stays.  Ids may repeat
+    or be missing.  Other columns are kept, whatever their names, but for ``ids``
+    and ``ends``, which the encoding adds.  Without documents the result is empty.
+
+    Each stage's result is stored before
     the next one reads it, so a lost executor costs at most one stage.
 
     Who knows ``secret`` can test guesses at replaced names and numbers: pass

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.columns import unused
 from keelson.sources.tables import read_table
 
 # Rules in bit order: bit i is set when rule i fails.  Append new rules at the
@@ -52,11 +53,13 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     windows are compared by 64-bit hash, and only a text that repeats one pays
     for the sort that brings equal windows together.
     """
+    # The other columns travel in a struct, where no name can clash.
+    others = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in (text.lower(), *MEASURES)]
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
     words = F.filter(F.split(body, "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
     out = docs.select(
-        *[c for c in docs.columns if c != text],
+        F.struct(F.lit(0).alias(unused(docs, "_")), *others).alias("_others"),
         F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         lines.alias("_lines"),
         words.alias("_words"),
@@ -78,7 +81,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     by_hash = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
     repeats = F.size(F.array_distinct(h)) < F.size(h)
     out = out.withColumn("_sorted", F.when(repeats, by_hash)).drop("_windows")
-    return out.withColumn("n_repeat_words", _covered_words(F.col("_sorted"))).drop("_sorted")
+    out = out.withColumn("n_repeat_words", _covered_words(F.col("_sorted")))
+    names = [c for c in docs.columns if c.lower() not in (text.lower(), *MEASURES)]
+    return out.select(*[F.col("_others").getField(c).alias(c) for c in names], *MEASURES)
 
 
 def _covered_words(ordered: Column) -> Column:
@@ -99,7 +104,7 @@ def build_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     Columns of ``docs`` that share a measurement's name are replaced.  Repeated
     rows stay repeated; an empty table gives an empty ledger.
     """
-    kept = [c for c in docs.columns if c not in (*MEASURES, "failed_bits")]
+    kept = [c for c in docs.columns if c.lower() not in (*MEASURES, "failed_bits")]
     bits = [F.when(F.expr(rule), 1 << i).otherwise(0) for i, (_, rule) in enumerate(RULES)]
     failed = bits[0]
     for bit in bits[1:]:

@@ -154,8 +154,12 @@ def scan_versions(
     )
     found = stored.select("blob", ordered.alias("spans")).where(F.size("spans") > 0)
     none = F.array().cast(found.schema["spans"].dataType)
+    # Stored, so that the join can split a text that many paths hold.
+    folder = new_work_dir(versions.sparkSession, "findings")
+    found.write.parquet(folder)
+    found = read_table(versions.sparkSession, folder)
     paths = versions.select(
-        *[c for c in versions.columns if c not in (text, "blob", "spans")],
+        *[c for c in versions.columns if c.lower() not in (text.lower(), "blob", "spans")],
         F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)).alias("blob"),
     )
     return paths.join(found, "blob", "left").withColumn("spans", F.coalesce("spans", none))

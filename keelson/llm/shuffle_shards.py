@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from keelson.functions.joins import broadcast_bounded
 from keelson.session import new_work_dir
+from keelson.llm.columns import unused
 from keelson.sources.tables import read_table
 
 BUCKET_BYTES = 32 * 1024 * 1024
@@ -36,22 +37,24 @@ def write_shuffled(
     return them as read back, with ``shard`` and ``slot``.
 
     Shard sizes differ by one row at most, and the slots of a shard run from 0
-    without a gap, in the order of its files' rows.  Records with equal keys
-    share a bucket: choose a key that is (nearly) unique.  Null keys and texts
-    are kept.  Existing columns named shard or slot are replaced.
+    without a gap, in the order of its files' rows.  A hash of key and text
+    chooses the bucket, so only exact copies share one for certain.  Null keys and
+    texts are kept.  Existing columns named shard or slot are replaced.
     """
     spark = rows.sparkSession
     rows = rows.drop("shard", "slot")
     size = rows.select(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 64)).first()[0] or 0
     buckets = max(LEAST_BUCKETS, -(-size // bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(buckets)).cast("int")
+    bucket = F.pmod(F.xxhash64(F.lit(seed), key, text), F.lit(buckets)).cast("int")
+    # Spark passes these two beside the records, so no column may have their names.
+    own_bucket, own_offset = unused(rows, "bucket"), unused(rows, "offset")
 
     # One row per bucket: where its records begin in the overall order.
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(own_bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        rows.groupBy(bucket.alias("_bucket"))
+        rows.groupBy(bucket.alias(own_bucket))
         .agg(F.count("*").alias("n"))
-        .select("_bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset"))
+        .select(own_bucket, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(own_offset))
     )
     names = rows.columns
     schema = T.StructType(
@@ -59,7 +62,7 @@ def write_shuffled(
     )
 
     def shuffle_bucket(records: pa.Table) -> pa.Table:
-        own, offset = records["_bucket"][0].as_py(), records["_offset"][0].as_py()
+        own, offset = records[own_bucket][0].as_py(), records[own_offset][0].as_py()
         records = records.select(names)
         # Records arrive in any order; a fixed one makes the shuffle repeatable.
         order = pc.sort_indices(records, [(key, "ascending"), (text, "ascending")]).to_numpy()
@@ -71,9 +74,9 @@ def write_shuffled(
         return out.append_column("slot", pa.array((place // shards)[by_shard], pa.int64()))
 
     (
-        rows.withColumn("_bucket", bucket)
-        .join(broadcast_bounded(offsets), "_bucket")
-        .groupBy("_bucket")
+        rows.withColumn(own_bucket, bucket)
+        .join(broadcast_bounded(offsets), own_bucket)
+        .groupBy(own_bucket)
         .applyInArrow(shuffle_bucket, schema)
         .sortWithinPartitions("shard", "slot")
         .write.partitionBy("shard").parquet(folder)

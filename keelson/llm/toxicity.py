@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.session import new_work_dir
 from keelson.sources.tables import read_table
 
 # Letters of other scripts, and digits and signs, by the letter they imitate.
@@ -146,6 +147,10 @@ def learn_lexicon(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lexico
     labelled = labelled.where("label in (0, 1)")
     n = labelled.count()
     sample = labelled.where(_sampled(n, sample_rows)).select("text", F.col("label").cast("int").alias("label"))
+    # Read four times below; the texts behind it only once.
+    folder = new_work_dir(labelled.sparkSession, "labelled")
+    sample.write.parquet(folder)
+    sample = read_table(labelled.sparkSession, folder)
     sizes = {r.label: r.n for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic or not n_clean:
