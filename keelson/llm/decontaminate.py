@@ -31,6 +31,7 @@ SEED_WORDS = 5
 COVERAGE = 0.5
 FOUND = "array<struct<item_id:bigint,coverage:double,n_tiles:int>>"
 _BITS = 26  # the bitmap takes 8 MB
+_TOGETHER = 500  # texts hashed at once
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 # Scripts that put no blanks between words: Thai, Lao, Burmese, Khmer, kana and
 # Chinese characters.  Each of their characters is a word of its own.
@@ -51,12 +52,13 @@ class _WordIds(dict):
 _IDS = _WordIds()
 
 
-def word_ids(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The words of a text as numbers, and how many words each line has."""
-    found = _WORD.findall(text.lower()) if text else []
-    ids = np.fromiter(map(_IDS.__getitem__, found), np.uint64, len(found))
-    ends = np.flatnonzero(ids == 0)
-    return ids[ids != 0], np.diff(np.concatenate([[-1], ends, [len(ids)]])) - 1
+def _found(text: str | None) -> list[str]:
+    return _WORD.findall(text.lower()) if text else []
+
+
+def word_ids(text: str | None) -> np.ndarray:
+    """The words of a text as numbers."""
+    return np.array([_IDS[w] for w in _found(text) if w != "\n"], np.uint64)
 
 
 def _runs(ids: np.ndarray, n: int) -> np.ndarray:
@@ -67,15 +69,29 @@ def _runs(ids: np.ndarray, n: int) -> np.ndarray:
     return out ^ (out >> np.uint64(31))
 
 
-def seeds(text: str | None) -> np.ndarray:
-    """Distinct hashes of all runs of five words, and of whole lines with fewer."""
-    ids, lines = word_ids(text)
-    starts, found = np.cumsum(lines) - lines, [_runs(ids, SEED_WORDS)]
+def seeds(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of five words, and of whole lines with fewer, each with
+    the place of its text.  All texts are hashed in the same few operations."""
+    found, sizes = [], []
+    for text in texts:
+        own = _found(text)
+        own.append("\n")
+        found += own
+        sizes.append(len(own))
+    ids = np.fromiter(map(_IDS.__getitem__, found), np.uint64, len(found))
+    owner, words = np.repeat(np.arange(len(texts)), sizes), ids != 0
+    line_ends = np.flatnonzero(~words)
+    length = np.diff(line_ends, prepend=-1) - 1
+    start = np.cumsum(length) - length  # of each line, among the words
+    line_owner, owner, ids = owner[line_ends], owner[words], ids[words]
+    runs = _runs(ids, SEED_WORDS)
+    whole = owner[: len(runs)] == owner[len(owner) - len(runs) :]
+    hashes, owners = [runs[whole]], [owner[: len(runs)][whole]]
     for n in range(1, SEED_WORDS):
-        short = starts[lines == n]
-        if len(short):
-            found.append(_runs(ids, n)[short])
-    return np.unique(np.concatenate(found)).view(np.int64)
+        short = length == n
+        hashes.append(_runs(ids, n)[start[short]])
+        owners.append(line_owner[short])
+    return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
 
 
 def tile(item: np.ndarray, doc: np.ndarray, at_item: np.ndarray, at_doc: np.ndarray) -> tuple[int, int]:
@@ -129,9 +145,9 @@ def cover(item: np.ndarray, doc: np.ndarray) -> tuple[int, int]:
 def _tiled(items: pd.Series, texts: pd.Series) -> pd.DataFrame:
     out = []
     for item, text in zip(items, texts):
-        own, _ = word_ids(item)
+        own = word_ids(item)
         # A shorter item has no seed but itself, so that the join found it whole.
-        covered, tiles = cover(own, word_ids(text)[0]) if len(own) >= SEED_WORDS else (len(own), 1)
+        covered, tiles = cover(own, word_ids(text)) if len(own) >= SEED_WORDS else (len(own), 1)
         out.append((covered / len(own), tiles))
     return pd.DataFrame(out, columns=["coverage", "n_tiles"])
 
@@ -141,7 +157,7 @@ def _item_seeds(items: DataFrame) -> DataFrame:
 
     @F.pandas_udf("struct<n_words:int,seeds:array<bigint>>")
     def hashed(texts: pd.Series) -> pd.DataFrame:
-        ids = [word_ids(t)[0] for t in texts]
+        ids = [word_ids(t) for t in texts]
         found = [np.unique(_runs(own, min(len(own), SEED_WORDS))).view(np.int64) if len(own) else [] for own in ids]
         return pd.DataFrame({"n_words": [len(own) for own in ids], "seeds": found})
 
@@ -168,16 +184,13 @@ def _doc_seeds(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
         for batch in batches:
-            docs, found = [], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = seeds(text.as_py())
+            for at in range(0, batch.num_rows, _TOGETHER):
+                part = batch.slice(at, _TOGETHER)
+                owner, own = seeds(part.column(1).to_pylist())
                 place = own & ((1 << _BITS) - 1)
-                own = own[bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1]
-                docs += [doc] * len(own)
-                found.append(own)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.binary()), pa.array(np.concatenate([*found, np.empty(0, np.int64)]))], ["doc", "seed"]
-            )
+                held = bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
+                docs = part.column(0).take(pa.array(owner[held]))
+                yield pa.RecordBatch.from_arrays([docs, pa.array(own[held])], ["doc", "seed"])
 
     return texts.mapInArrow(find, "doc binary, seed bigint")
 
@@ -209,9 +222,9 @@ def leaked_items(
     # Tiles lie within the words of shared seeds, so these bound the coverage.
     enough = F.count("*") * SEED_WORDS >= F.lit(coverage) * F.first("n_words")
     pairs = found.join(item_seeds, "seed").groupBy("doc", "item").agg(enough.alias("enough")).where("enough")
-    pairs = keep(pairs.select("doc", "item"), "pairs").join(items, "item")
+    pairs = keep(pairs.select("doc", "item"), "pairs")
     tiled = F.pandas_udf(_tiled, "struct<coverage:double,n_tiles:int>")
-    compared = texts.join(pairs, "doc").dropDuplicates(["doc", "item"]).select("doc", "item_id", tiled("text", "body").alias("t"))
+    compared = texts.join(pairs, "doc").dropDuplicates(["doc", "item"]).join(items, "item").select("doc", "item_id", tiled("text", "body").alias("t"))
     leaks = F.sort_array(F.collect_list(F.struct("item_id", "t.coverage", "t.n_tiles")))
     own, key = unused(docs, "found"), unused(docs, "digest")
     known = keep(
