@@ -43,7 +43,7 @@ class _WordIds(dict):
     """A number for every word, the same on all machines; 0 for a line's end."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = own = 0 if word == "\n" else xxhash.xxh64_intdigest(word) | 1
         return own
@@ -191,6 +191,7 @@ def _doc_seeds(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
                 held = bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
                 docs = part.column(0).take(pa.array(owner[held]))
                 yield pa.RecordBatch.from_arrays([docs, pa.array(own[held])], ["doc", "seed"])
+        _IDS.clear()  # the Python process lives on and serves other stages
 
     return texts.mapInArrow(find, "doc binary, seed bigint")
 
