@@ -36,13 +36,19 @@ def _tie_break(df: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> lis
     return list(prefer) + rest
 
 
-def dedup_by_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
+def dedup_by_key(
+    df: DataFrame, keys: Sequence[str], prefer: Sequence[str] = (), columns: Sequence[str] | None = None
+) -> DataFrame:
     """Exactly one whole input row per key; NULL key parts group together.
 
     The survivor is the row with the greatest non-key values compared column
     by column (``prefer`` first, then stored order), NULLs lowest, so the
     result is deterministic, idempotent and independent of partitioning.
 
+    ``columns`` are those that the caller needs beside the keys.  Others only
+    break ties, and those compared after the last needed one can't change it,
+    so they are left out before any row moves.
+
     Plan: one aggregate on the key taking ``max`` of a struct of the other
     columns.  Spark aggregates partially before the shuffle, so a key that is
     re-delivered many times (or a hot key holding much of the data) shrinks
@@ -52,6 +58,11 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[str] = ())
     keys = list(keys)
     order = _tie_break(df, keys, prefer)
     carried = [c for c in df.columns if c not in keys and c not in order]
+    if columns is not None:
+        carried = [c for c in carried if c in columns]
+        while order and not carried and order[-1] not in columns:
+            order.pop()
+        df = df.select(*[c for c in df.columns if c in keys or c in order or c in carried])
     others = order + carried
     if not others:
         return df.select(*keys).distinct()

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keelson import specs
-from keelson.functions.predicates import any_differs, keys_equal
+from keelson.functions.joins import broadcast_bounded
+from keelson.functions.predicates import any_differs, any_null, keys_equal
 from keelson.functions.timefns import month_label
 from keelson.operators.dedup import dedup_by_key
-from keelson.operators.merge import ACTIONS, unmatched, upsert
+from keelson.operators.merge import ACTIONS, update_only, upsert
 from keelson.operators.union import union_by_name
 from keelson.session import new_work_dir
 from keelson.sources.store import (
@@ -31,6 +32,7 @@ from keelson.sources.store import (
 from keelson.sources.tables import read_table
 
 _COUNTS = "_actions.json"  # rows per action, beside a version's data
+CHANGES_BYTES = 32 << 20  # changed rows, as stored, that every executor may get whole
 MONTH_FOLDERS = 8  # a month with that many folders is written anew by its next load
 
 
@@ -154,28 +156,27 @@ def _distinct_keys(df: DataFrame, column: str) -> set:
     return {r[0] for r in df.select(month_key(column).alias("k")).distinct().collect()}
 
 
-def _in_months(df: DataFrame, column: str, months: set) -> DataFrame:
-    """Rows of ``df`` in the given months; None among them stands for no time."""
-    month = month_key(column)
-    known = [m for m in months if m is not None]
-    return df.where(F.when(month.isNull(), F.lit(None in months)).otherwise(month.isin(known)))
+def _with_matches(target: DataFrame, source: DataFrame, spec: specs.TableSpec, null_safe: bool) -> DataFrame:
+    """The source, whose keys are unique, with the number of stored rows that each
+    row matches (``__matched``) and of those that it changes (``__changed``).
 
-
-def _matches_by_month(
-    target: DataFrame, source: DataFrame, spec: specs.TableSpec, null_safe: bool
-) -> dict[str | None, tuple[int, int]]:
-    """Per month, the stored rows that the source matches and those it changes.
-
-    Only key and tracked columns of the stored rows are read, and one row per
-    month comes back.
+    Only key and tracked columns of the stored rows are read.  A source fresh from
+    its dedup lies by key already, so that only the stored rows move.
     """
     cols = [*spec.keys, *spec.tracked]
-    s = source.select(*[F.col(c).alias(f"__s_{c}") for c in cols])
-    cond = keys_equal([F.col(f"__s_{k}") for k in spec.keys], [F.col(k) for k in spec.keys], null_safe)
-    changed = any_differs([F.col(f"__s_{c}") for c in spec.tracked], [F.col(c) for c in spec.tracked], null_safe)
-    found = target.select(*cols).join(s, cond).groupBy(month_key(spec.partition_column).alias("month"))
-    rows = found.agg(F.count(F.lit(1)).alias("matched"), F.count_if(changed).alias("changed")).collect()
-    return {r.month: (r.matched, r.changed) for r in rows}
+    stored = target.select(*[F.col(c).alias(f"__t_{c}") for c in cols], F.lit(True).alias("__stored"))
+    own = [f"__t_{k}" for k in spec.keys]
+    if not null_safe:
+        stored = stored.where(~any_null(own))  # they match nothing
+    joined = source.join(stored, keys_equal([F.col(k) for k in spec.keys], [F.col(k) for k in own], null_safe), "left")
+    changed = any_differs([F.col(c) for c in spec.tracked], [F.col(f"__t_{c}") for c in spec.tracked], null_safe)
+    rest = [c for c in source.columns if c not in spec.keys]
+    found = joined.groupBy(*spec.keys).agg(
+        F.first(F.struct(*rest)).alias("__row"),
+        F.count("__stored").alias("__matched"),
+        F.count_if(F.col("__stored") & changed).alias("__changed"),
+    )
+    return found.select(*spec.keys, *[F.col("__row")[c].alias(c) for c in rest], "__matched", "__changed")
 
 
 def _load_by_month(
@@ -198,14 +199,15 @@ def _load_by_month(
     an unpartitioned table rewrites it once.
     """
     col = spec.partition_column
+    current = layout.resolve(spark, spec.name)
     if source is None:
         if spec.dedup:
             key_rows = union_by_name([layout.read_input(spark, s) for s in spec.sources])
-            source = dedup_by_key(key_rows, spec.keys)
+            needed = spec.columns if current is None else read_version(spark, current).columns
+            source = dedup_by_key(key_rows, spec.keys, columns=needed or None)
         else:
             source = layout.read_input(spark, spec.sources[0])
     touched = _distinct_keys(key_rows if key_rows is not None else source, col)
-    current = layout.resolve(spark, spec.name)
     manifest = read_manifest(spark, current) if current is not None else None
     if manifest is not None and "partition_column" not in manifest:
         manifest = None  # its rows aren't split by month yet
@@ -219,32 +221,39 @@ def _load_by_month(
 
     try:
         carried: list[dict] = []
-        unchanged = 0  # matched rows in folders that stay
+        matched = changed = 0  # stored rows that the source meets, known before the write
         if manifest is None:
             target = None if current is None else read_version(spark, current)
             if target is not None:
                 touched |= _distinct_keys(target, col)
             merged = merge(target, source)
+        elif not spec.dedup:  # a repeated source key must reach the upsert, which refuses it
+            carried = [p for p in manifest["parts"] if p["key"] not in touched]
+            merged = merge(read_parts(spark, manifest, touched), source)
         else:
-            rewritten = touched
-            if spec.dedup:  # else a repeated source key must reach the upsert, which refuses it
-                # Read several times below, so its keys are made unique only once.
-                staged = new_work_dir(spark, "source")
-                source.write.parquet(staged)
-                source = read_table(spark, staged)
-                matches = _matches_by_month(read_parts(spark, manifest, touched), source, spec, null_safe)
-                folders = Counter(p["key"] for p in manifest["parts"])
-                rewritten = {month for month, (_, changed) in matches.items() if changed}
-                rewritten |= {month for month in touched if folders[month] >= MONTH_FOLDERS}
-                unchanged = sum(matched for month, (matched, _) in matches.items() if month not in rewritten)
+            staged, target = new_work_dir(spark, "source"), read_parts(spark, manifest, touched)
+            source = source.select(*[F.col(f"`{c}`") for c in target.columns])
+            _with_matches(target, source, spec, null_safe).write.parquet(f"{staged}/rows")
+            source = read_table(spark, f"{staged}/rows")
+            per_month = source.where("__matched > 0").groupBy(month_key(col).alias("month"))
+            matches = per_month.agg(F.sum("__matched").alias("matched"), F.sum("__changed").alias("changed")).collect()
+            matched, changed = (sum(r[name] for r in matches) for name in ("matched", "changed"))
+            folders = Counter(p["key"] for p in manifest["parts"])
+            rewritten = {r.month for r in matches if r.changed}
+            rewritten |= {month for month in touched if folders[month] >= MONTH_FOLDERS}
             carried = [p for p in manifest["parts"] if p["key"] not in rewritten]
-            grown = touched - rewritten
-            new = unmatched(
-                read_parts(spark, manifest, grown), _in_months(source, col, grown), spec.keys, null_safe
-            ).withColumn("action", F.lit("insert"))
-            merged = new
+            merged = source.where("__matched = 0").select(
+                *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in target.schema.fields], F.lit("insert").alias("action")
+            )
             if rewritten:
-                merged = merge(read_parts(spark, manifest, rewritten), _in_months(source, col, rewritten)).unionByName(new)
+                # Stored apart, so that Spark knows how few they are and need not move the stored rows.
+                source.where("__changed > 0").drop("__matched", "__changed").write.parquet(f"{staged}/changes")
+                changes = broadcast_bounded(read_table(spark, f"{staged}/changes"), CHANGES_BYTES)
+                kept = update_only(
+                    read_parts(spark, manifest, rewritten), changes, spec.keys, spec.tracked,
+                    null_safe_keys=null_safe, null_safe_changes=null_safe, check_ambiguous=False,
+                )
+                merged = kept.withColumn("action", F.lit("stored")).unionByName(merged)
         new_manifest, metrics = write_partitions(
             merged.withColumnRenamed("action", "__drop_action"),
             layout.location(spec.name),
@@ -260,8 +269,10 @@ def _load_by_month(
     new_manifest["partition_column"] = col
     path = layout.write_manifest(spark, spec.name, new_manifest, run_id)
     counts = {a: int(metrics[a]) for a in ACTIONS}
-    counts["unchanged"] += unchanged
-    counts["retain"] += sum(p["rows"] for p in carried) - unchanged
+    if manifest is not None:
+        counts["update"] += changed
+        counts["unchanged"] += matched - changed
+        counts["retain"] = sum(p["rows"] for p in manifest["parts"]) - counts["update"] - counts["unchanged"]
     return _loaded(spark, spec.name, path, counts)
 
 

@@ -223,3 +223,12 @@ def test_rank_trips_by_key_numbers_every_feed_row(spark, sf_dir):
     )
     assert groups.filter("lo != 1 OR hi != n OR d != n").count() == 0
     assert ranked.count() == feeds.read_feeds(spark, sf_dir).count()
+
+
+def test_dedup_for_some_columns_keeps_the_same_rows(spark):
+    data = [(1, 1, None, 3), (1, 1, 2, 1), (1, 1, 2, 5), (2, 0, 9, 9), (2, 4, 1, None), (None, 3, 3, 3), (None, 3, 3, 4)]
+    df = spark.createDataFrame(data, "k int, a int, b int, c int")
+    for prefer in ([], ["c"]):
+        for needed in (["a"], ["b"], ["c"], ["a", "b"], []):
+            got = dedup_by_key(df, ["k"], prefer, needed).select("k", *needed)
+            assert rows(got) == rows(dedup_by_key(df, ["k"], prefer).select("k", *needed))

@@ -1,5 +1,7 @@
 """Physical plans stay on the JVM, pre-aggregate and avoid needless shuffles."""
 
+from keelson import specs
+from keelson.operators.dedup import dedup_by_key
 from keelson.plans import feeds, loads, reports
 
 
@@ -18,6 +20,19 @@ def test_fact_load_plan(spark, sf_dir):
     assert "__t_salt" in plan
 
 
+def test_later_fact_loads_move_each_side_once(spark, sf_dir):
+    source = dedup_by_key(feeds.read_feeds(spark, sf_dir), specs.TRIP_KEY, columns=specs.FACT_COLUMNS)
+    stored = spark.read.parquet(f"{sf_dir}/trip_fact.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(loads._with_matches(stored, source, specs.TRIP_FACT, False))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "SourceFile" not in plan  # it can't decide which row of a trip stays
+
+
 def test_enrichment_broadcasts_the_small_dimensions(spark, sf_dir):
     plan = _plan(reports.trip_star_enriched(spark, sf_dir))
     assert plan.count("BroadcastHashJoin") == 4
