@@ -92,7 +92,7 @@ def daily_revenue_upkeep(
         own = f"{run_id}-{month}"
         if layout.committed_by(spark, specs.TRIP_FACT.name, own) is None:
             landed = trips.where(F.col("__landed") == month).drop("__landed")
-            latest = dedup_by_key(landed, specs.TRIP_KEY, LATEST)
+            latest = dedup_by_key(landed, specs.TRIP_KEY, LATEST, specs.FACT_COLUMNS)
             result = load_table(spark, layout, specs.TRIP_FACT, run_id=own, source=latest, key_rows=landed)
             if result.status != "ok":
                 raise RuntimeError(f"load of {month} failed: {result.error}")

@@ -127,3 +127,19 @@ def test_zone_versions_take_one_row_per_list(spark):
     day = dt.date(2025, 1, 1)
     got = {(r.LocationID, r.Borough, r.Zone, r.ServiceZone, r.valid_from) for r in zone_versions([(day, zones)]).collect()}
     assert got == {(1, "A", "b", "s", day), (2, None, None, None, day)}
+
+
+def test_only_changed_rows_meet_the_months_written_anew(spark, sf_dir, work_dir, monkeypatch):
+    layout, met = Layout(sf_dir, work_dir), []
+    first = loads.load_table(spark, layout, FACT)
+    known = read_version(spark, first.path).dropna(subset=list(FACT.keys)).dropDuplicates(list(FACT.keys))
+    latest = known.agg(F.max("PickupDate")).first()[0]
+    at = F.col("PickupDate") == F.lit(latest)
+    changed = known.where(at & F.col("TotalAmount").isNotNull()).count()
+    source = known.withColumn("TotalAmount", F.when(at, F.col("TotalAmount") + 1).otherwise(F.col("TotalAmount")))
+    update = loads.update_only
+    monkeypatch.setattr(loads, "update_only", lambda target, rows, *a, **k: met.append(rows.count()) or update(target, rows, *a, **k))
+    second = loads.load_table(spark, layout, FACT, source=source)
+    assert met == [changed] and changed
+    assert (second.counts["insert"], second.counts["update"]) == (0, changed)
+    assert sum(second.counts.values()) == sum(first.counts.values()) == read_version(spark, second.path).count()
