@@ -41,7 +41,7 @@ def test_audit_publishes_readable_tables_and_logs_failures(spark, sf_dir, work_d
         f.write("not json")
     published = []
 
-    def publish(spark, layout, table):
+    def publish(spark, layout, table, catalog=None):
         published.append(table)
         if table == "trip_fact":
             raise RuntimeError("no rights")
