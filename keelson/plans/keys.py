@@ -15,15 +15,23 @@ from keelson.session import new_work_dir
 from keelson.sources.tables import read_table
 
 TESTED_AT_ONCE = 8
-EXAMPLES = 1_000  # pairs of agreeing rows that one test looks at; one would do
+EXAMPLES = 1_000  # groups of agreeing rows that one test looks at; one would do
 _ID = "__row"
 
 
 def agreeing_pairs(rows: DataFrame, chosen: Sequence[str]) -> DataFrame:
     """Ids of two rows for groups that agree in the ``chosen`` columns; no row at
-    all if these columns are a key."""
-    pairs = rows.groupBy(*chosen).agg(F.min(_ID).alias("__first"), F.max(_ID).alias("__last"))
-    return pairs.where("__first < __last").select("__first", "__last").limit(EXAMPLES)
+    all if these columns are a key.
+
+    Only a hash of the columns moves between machines.  The rows of hashes that
+    repeat are then compared by the columns themselves.
+    """
+    # A hash passes over NULLs, so it must be told where they are.
+    own = F.xxhash64(*chosen, *[F.isnull(c) for c in chosen])
+    repeated = rows.groupBy(own.alias("__hash")).agg(F.count("*").alias("__n")).where("__n > 1").select("__hash").limit(EXAMPLES)
+    groups = rows.join(F.broadcast(repeated), own == F.col("__hash")).groupBy(*chosen)
+    pairs = groups.agg(F.min(_ID).alias("__first"), F.max(_ID).alias("__last"))
+    return pairs.where("__first < __last").select("__first", "__last")
 
 
 def differences(rows: DataFrame, columns: Sequence[str], pairs: DataFrame) -> DataFrame:

@@ -31,3 +31,13 @@ def test_trip_keys_equal_a_plain_search(spark, sf_dir):
     got = keys.trip_key_search(spark, sf_dir).collect()
     assert {tuple(r.key_columns) for r in got} == plain_search(rows, specs.FACT_COLUMNS, 4)
     assert all(r.column_count == len(r.key_columns) for r in got)
+
+
+def test_only_rows_whose_hash_repeats_are_grouped_by_the_columns(spark):
+    # 2,000 pairs of rows differ only in where the NULL stands; one pair agrees.
+    rows = [r for i in range(2_000) for r in ((i, None), (None, i))] + [(5_000, 1)] * 2
+    df = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "a int, b int, __row long")
+    pairs = keys.agreeing_pairs(df, ["a", "b"])
+    assert [tuple(r) for r in pairs.collect()] == [(4_000, 4_001)]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [a#") < plan.index("Join Inner")
