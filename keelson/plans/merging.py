@@ -42,23 +42,29 @@ def count_sides(base: DataFrame, branch: DataFrame, production: DataFrame, colum
 
 
 def branch_changes(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that the branch changed, and whether they are a ``conflict``."""
+    """The keys that the branch changed, and whether they are a ``conflict``.
+    Rows that all sides hold alike tell neither and are left out first."""
     differ = lambda a, b: F.bool_or(F.col(f"__{a}") != F.col(f"__{b}"))
     return (
-        counted.groupBy(*keys)
+        counted.where("__branch <> __base or __production <> __base").groupBy(*keys)
         .agg(differ("branch", "base").alias("changed"), (differ("production", "base") & differ("branch", "production")).alias("conflict"))
         .where("changed").drop("changed")
     )
 
 
 def merge_rows(counted: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Production's rows, but the branch's for the keys it changed."""
+    """Production's rows, but the branch's for the keys it changed.
+
+    Only rows that the two hold in different numbers need to meet the changes.
+    """
+    apart = counted.where("__branch <> __production")
     renamed = changes.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], F.lit(True).alias("__take"))
-    same = keys_equal([counted[k] for k in keys], [renamed[f"__k{i}"] for i in range(len(keys))], null_safe=True)
+    same = keys_equal([apart[k] for k in keys], [renamed[f"__k{i}"] for i in range(len(keys))], null_safe=True)
     copies = F.when(F.col("__take"), F.col("__branch")).otherwise(F.col("__production"))
-    rows = counted.join(renamed, same, "left").withColumn("__n", copies)
     columns = [c for c in counted.columns if c not in [f"__{side}" for side in _SIDES]]
-    return repeat_rows(rows, "__n", "__copy").select(*columns)
+    chosen = apart.join(renamed, same, "left").select(*columns, copies.alias("__n"))
+    alike = counted.where("__branch = __production").select(*columns, F.col("__production").alias("__n"))
+    return repeat_rows(union_by_name([alike, chosen]), "__n", "__copy").select(*columns)
 
 
 def merge_branch(

@@ -37,6 +37,21 @@ def test_rows_repeat_as_often_as_told(spark):
     assert {tuple(r) for r in got} == {("a", 3, 3, 0, 2), ("c", 10_000, 10_000, 0, 9_999), ("e", 4096, 4096, 0, 4095)}
 
 
+def test_merging_moves_only_rows_that_differ(spark):
+    counted = spark.createDataFrame(
+        [(1, "a", 1, 1, 1), (2, "b", 1, 0, 1), (2, "c", 0, 2, 0), (None, "d", 3, 3, 2)],
+        "k int, x string, __base long, __branch long, __production long",
+    )
+    changes = merging.branch_changes(counted, ["k"])
+    assert [tuple(r) for r in changes.collect()] == [(2, False)]
+    stored = spark.createDataFrame(changes.collect(), changes.schema)
+    merged = merging.merge_rows(counted, stored, ["k"])
+    assert Counter(map(tuple, merged.collect())) == {(1, "a"): 1, (2, "c"): 2, (None, "d"): 2}
+    for df, step in ((changes, "Aggregate"), (merged, "Join")):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert "Filter" in plan[plan.index(step) :]
+
+
 @pytest.fixture()
 def diverged(spark, sf_dir, work_dir):
     """A branch and production that both start from the stored fact."""
