@@ -33,7 +33,7 @@ COORDINATES = 64
 PREFIX = 8
 MATCHES = 32
 BLOCK = 2048  # documents of a posting list that one task compares with as many others
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -85,15 +85,17 @@ def fingerprints(docs: DataFrame, size: int, key: str = "doc_id", text: str = "t
     the posting keys, and the signature with one byte per coordinate."""
 
     @F.pandas_udf("n_shingles long, set_id binary, posts array<long>, signature binary")
-    def read(texts: pd.Series) -> pd.DataFrame:
-        out = []
-        for t in texts:
-            own = shingles(t, size)
-            minima = signature(own)
-            posts = (minima[:PREFIX] << np.uint64(8)) + np.arange(PREFIX, dtype=np.uint64)
-            digest = blake2b(own.tobytes(), digest_size=16).digest()
-            out.append((len(own), digest, posts.astype(np.int64), minima.astype(np.uint8).tobytes()))
-        return pd.DataFrame(out, columns=["n_shingles", "set_id", "posts", "signature"])
+    def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            out = []
+            for t in texts:
+                own = shingles(t, size)
+                minima = signature(own)
+                posts = (minima[:PREFIX] << np.uint64(8)) + np.arange(PREFIX, dtype=np.uint64)
+                digest = blake2b(own.tobytes(), digest_size=16).digest()
+                out.append((len(own), digest, posts.astype(np.int64), minima.astype(np.uint8).tobytes()))
+            yield pd.DataFrame(out, columns=["n_shingles", "set_id", "posts", "signature"])
+        _hashes().clear()  # the Python process lives on and serves other stages
 
     return docs.select(key, read(text).alias("f")).select(F.col(key).alias("id"), "f.*")
 
@@ -164,6 +166,7 @@ def _links(size: int, percent: int):
             edges = [(ids[a], ids[b]) for a, b in spanning(len(ids), linked)]
             if edges:
                 yield pd.DataFrame(edges, columns=["a", "b"])
+        _hashes().clear()
 
     return confirm
 

@@ -205,6 +205,17 @@ def test_near_duplicates_match_all_pairs(spark, size, monkeypatch):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in own]
 
 
+def test_word_hashes_do_not_outlive_their_task(spark):
+    docs = spark.createDataFrame([(i, f"word{i // 2} is one of a few") for i in range(200)], "doc_id long, text string")
+    assert near_dup.near_duplicates(docs, size=2).where("doc_id = component_id").count() == 100
+
+    def held(batches):
+        for batch in batches:
+            yield batch.assign(id=len(near_dup._hashes()))
+
+    assert spark.range(0, 64, 1, 64).mapInPandas(held, "id long").where("id > 0").isEmpty()
+
+
 def test_one_document_of_each_group_stays_whatever_its_id(spark, work_dir):
     one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
     rows = [(None, one), (None, f"{one} end"), (7, two), (7, two), (3, f"{two} end"), (7, three), (None, None), (None, "x")]
